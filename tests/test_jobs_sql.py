@@ -3,7 +3,7 @@ copy with NULLs, repeated rows and repeated keys."""
 
 import pytest
 
-from quarry.plans import blogs, candy, fire_calls, flights
+from quarry.plans import airports, arrivals, blogs, candy, fire_calls, flights, loans, temperatures
 from tests.helpers import assert_same_rows
 
 JOBS = [
@@ -34,6 +34,30 @@ JOBS = [
     (flights.top_destinations_by_delay, flights.TOP_DESTINATIONS_BY_DELAY_SQL),
     (flights.sea_to_sfo_flight_status, flights.SEA_TO_SFO_FLIGHT_STATUS_SQL),
     (flights.sea_monthly_delay_pivot, flights.SEA_MONTHLY_DELAY_PIVOT_SQL),
+    (temperatures.temperatures_fahrenheit, temperatures.TEMPERATURES_FAHRENHEIT_SQL),
+    (temperatures.temperatures_above_38, temperatures.TEMPERATURES_ABOVE_38_SQL),
+    (temperatures.temperatures_contain_38, temperatures.TEMPERATURES_CONTAIN_38_SQL),
+    (temperatures.temperatures_mean_fahrenheit, temperatures.TEMPERATURES_MEAN_FAHRENHEIT_SQL),
+    (temperatures.temperature_elements, temperatures.TEMPERATURE_ELEMENTS_SQL),
+    (temperatures.temperature_array_summary, temperatures.TEMPERATURE_ARRAY_SUMMARY_SQL),
+    (airports.flights_with_origin_city, airports.FLIGHTS_WITH_ORIGIN_CITY_SQL),
+    (airports.flights_with_both_cities, airports.FLIGHTS_WITH_BOTH_CITIES_SQL),
+    (airports.airports_with_departure_counts, airports.AIRPORTS_WITH_DEPARTURE_COUNTS_SQL),
+    (airports.airports_vs_origins_full, airports.AIRPORTS_VS_ORIGINS_FULL_SQL),
+    (airports.origin_month_grid, airports.ORIGIN_MONTH_GRID_SQL),
+    (airports.airports_with_departures, airports.AIRPORTS_WITH_DEPARTURES_SQL),
+    (airports.flights_with_unknown_airports, airports.FLIGHTS_WITH_UNKNOWN_AIRPORTS_SQL),
+    (loans.loans_joined_to_changes, loans.LOANS_JOINED_TO_CHANGES_SQL),
+    (loans.loans_to_lake_table, loans.LOANS_TO_LAKE_TABLE_SQL),
+    (loans.loans_state_update, loans.LOANS_STATE_UPDATE_SQL),
+    (loans.loans_delete_paid_off, loans.LOANS_DELETE_PAID_OFF_SQL),
+    (loans.loans_merge_changes, loans.LOANS_MERGE_CHANGES_SQL),
+    (loans.loans_as_of_version, loans.LOANS_AS_OF_VERSION_SQL),
+    (loans.loans_rollback_changes, loans.LOANS_ROLLBACK_CHANGES_SQL),
+    (arrivals.flights_text_load, arrivals.FLIGHTS_TEXT_LOAD_SQL),
+    (arrivals.delay_arrivals_validation, arrivals.DELAY_ARRIVALS_VALIDATION_SQL),
+    (arrivals.delay_arrivals_schema_evolution, arrivals.DELAY_ARRIVALS_SCHEMA_EVOLUTION_SQL),
+    (arrivals.flights_partitioned_rewrite, arrivals.FLIGHTS_PARTITIONED_REWRITE_SQL),
 ]
 
 
