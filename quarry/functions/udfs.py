@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,8 +45,6 @@ def vectorized_cube():
     Values are converted to pandas' nullable ``Int64`` first, so a NULL in a batch does not turn the batch
     into floats and lose digits.
     """
-    import pandas as pd
-
     limit = 2_097_151  # largest integer whose cube fits a signed 64-bit integer
 
     @F.pandas_udf(T.LongType())

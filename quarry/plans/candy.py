@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import observed_row_count, ranked_totals
 from quarry.sources.files import load_table, read_csv
 
-log = logging.getLogger(__name__)
-
 # Reference SQL: total per (State, Color), largest first.
 CANDY_TOTALS_BY_STATE_COLOR_SQL = """
 SELECT State, Color, CAST(SUM("Count") AS BIGINT) AS Total
@@ -40,15 +36,16 @@ def totals_by_state_color(counts: DataFrame) -> DataFrame:
     return ranked_totals(counts.select("State", "Color", "Count"), ["State", "Color"], "Count", "Total")
 
 
+def candy_totals_with_row_count(spark: SparkSession, counts_csv: str) -> tuple[DataFrame, Observation]:
+    """Flagship ranked aggregate over CSV files of counts (header, inferred types), with an observation that
+    reports the number of result rows once the result has been computed (no second job):
+    ``df.collect(); obs.get["rows"]``."""
+    return observed_row_count(totals_by_state_color(read_counts_csv(spark, counts_csv)), "rows")
+
+
 def candy_totals_by_state_color(spark: SparkSession, counts_csv: str) -> DataFrame:
-    """Flagship ranked aggregate over a CSV file of counts (header, inferred types).
-
-    The number of result rows is reported to the log when the result is first computed, through an
-    observation that rides along with that computation instead of a second job.
-    """
-    totals, obs = observed_row_count(totals_by_state_color(read_counts_csv(spark, counts_csv)), "rows")
-    log.info("candy totals: row count available after the first action via %s", obs.name)
-    return totals
+    """Total candy count per state and colour, largest first, from CSV files of counts (the flagship)."""
+    return candy_totals_with_row_count(spark, counts_csv)[0]
 
 
 def candy_totals_for_state(spark: SparkSession, data_dir: str, state: str = "CA") -> DataFrame:
