@@ -15,30 +15,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).cast("int")
+def _num(c: Column, pos: int, length: int) -> Column:
+    # A fixed-width numeric field; only used after the whole text has matched its exact pattern.
+    return F.substring(c, pos, length).try_cast("int")
 
 
 def parse_date(c: Column | str) -> Column:
     """``MM/dd/yyyy`` text to a midnight ``timestamp_ntz``; any other shape or an impossible date is NULL."""
     c = _col(c)
-    pattern = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
-    ok = c.rlike(pattern)
-    ts = F.try_make_timestamp_ntz(_part(c, pattern, 3), _part(c, pattern, 1), _part(c, pattern, 2),
-                                  F.lit(0), F.lit(0), F.lit(0))
+    ok = c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$")
+    ts = F.try_make_timestamp_ntz(_num(c, 7, 4), _num(c, 1, 2), _num(c, 4, 2), F.lit(0), F.lit(0), F.lit(0))
     return F.when(ok, ts)
 
 
 def parse_date_time_12h(c: Column | str) -> Column:
     """``MM/dd/yyyy hh:mm:ss AM|PM`` text (12-hour clock, 12 AM is hour 0) to ``timestamp_ntz``, else NULL."""
     c = _col(c)
-    pattern = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (AM|PM)$"
-    hour12 = _part(c, pattern, 4)
-    pm = F.regexp_extract(c, pattern, 7) == "PM"
-    hour = (hour12 % 12) + F.when(pm, 12).otherwise(0)
-    ok = c.rlike(pattern) & hour12.between(1, 12)
-    ts = F.try_make_timestamp_ntz(_part(c, pattern, 3), _part(c, pattern, 1), _part(c, pattern, 2),
-                                  hour, _part(c, pattern, 5), _part(c, pattern, 6))
+    hour12 = _num(c, 12, 2)
+    hour = (hour12 % 12) + F.when(F.substring(c, 21, 2) == "PM", 12).otherwise(0)
+    ok = c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)$") & hour12.between(1, 12)
+    ts = F.try_make_timestamp_ntz(_num(c, 7, 4), _num(c, 1, 2), _num(c, 4, 2), hour, _num(c, 15, 2), _num(c, 18, 2))
     return F.when(ok, ts)
 
 
@@ -49,10 +45,8 @@ def parse_date_code(c: Column | str, year: int) -> Column:
     parses in a leap year. Text is not trimmed.
     """
     c = _col(c)
-    pattern = r"^([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})$"
-    ok = c.rlike(pattern)
-    ts = F.try_make_timestamp_ntz(F.lit(year), _part(c, pattern, 1), _part(c, pattern, 2),
-                                  _part(c, pattern, 3), _part(c, pattern, 4), F.lit(0))
+    ok = c.rlike(r"^[0-9]{8}$")
+    ts = F.try_make_timestamp_ntz(F.lit(year), _num(c, 1, 2), _num(c, 3, 2), _num(c, 5, 2), _num(c, 7, 2), F.lit(0))
     return F.when(ok, ts)
 
 

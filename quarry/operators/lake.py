@@ -63,6 +63,11 @@ def _tagged(base: DataFrame, changes: DataFrame, key: str, values: Sequence[str]
     return base_rows.unionByName(change_rows)
 
 
+def _up_to(v: int) -> Column:
+    """Rows of the starting snapshot, plus changes of versions up to ``v``."""
+    return (F.col("_w.prio") == 0) | (F.col("_version") <= v)
+
+
 def latest_changes(changes: DataFrame, key: str, seq: str = "seq", max_version: int | None = None,
                    version: str = "version") -> DataFrame:
     """One change per key: the one with the highest ``seq`` (among versions up to ``max_version``).
@@ -85,7 +90,7 @@ def state_at(base: DataFrame, changes: DataFrame, key: str, values: Sequence[str
     """
     rows = _tagged(base, changes, key, values, seq, op, version, upsert_op)
     if at_version is not None:
-        rows = rows.where(F.col("_version") <= at_version)
+        rows = rows.where(_up_to(at_version))
     won = rows.groupBy(key).agg(F.max("_w").alias("_w"))
     return won.where(F.col("_w.op") != delete_op).select(key, *[F.col(f"_w.{v}").alias(v) for v in values])
 
@@ -102,7 +107,7 @@ def rollback_changes(base: DataFrame, changes: DataFrame, key: str, values: Sequ
     rows = _tagged(base, changes, key, values, seq, op, version, upsert_op)
     won = rows.groupBy(key).agg(
         F.max("_w").alias("_now"),
-        F.max(F.when(F.col("_version") <= to_version, F.col("_w"))).alias("_then"),
+        F.max(F.when(_up_to(to_version), F.col("_w"))).alias("_then"),
     )
     now_here = F.col("_now.op") != delete_op
     then_here = F.coalesce(F.col("_then.op") != delete_op, F.lit(False))

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.workspace import table_path
@@ -44,15 +44,15 @@ def read_csv(
     mode: str = "PERMISSIVE",
     null_value: str | None = None,
     sampling_ratio: float | None = None,
-    strict_columns: bool = False,
+    validate_all: bool = False,
 ) -> DataFrame:
     """Read delimited text.
 
     ``schema`` binds columns by position; without it, ``infer=True`` derives types (one extra pass, or a
     sample of ``sampling_ratio``), else every column is text. ``mode="FAILFAST"`` fails on a record that does
-    not fit the schema. Spark parses only the columns a query uses, so a malformed field in an unused column
-    would pass; ``strict_columns=True`` turns that pruning off for the session, so every field is checked.
-    Leading and trailing spaces are kept.
+    not fit the schema. Spark converts only the fields a query uses, so a malformed field in a column nobody
+    selects would pass unnoticed; ``validate_all=True`` converts every field of every record in one pass at
+    read time, so the read itself fails (one extra scan). Leading and trailing spaces are kept.
     """
     reader = spark.read.option("header", header).option("sep", sep).option("mode", mode)
     reader = reader.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
@@ -64,9 +64,10 @@ def read_csv(
         reader = reader.option("inferSchema", "true")
         if sampling_ratio is not None:
             reader = reader.option("samplingRatio", sampling_ratio)
-    if strict_columns:
-        spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-    return reader.csv(path)
+    df = reader.csv(path)
+    if validate_all:
+        df.agg(F.max(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))).collect()
+    return df
 
 
 def _resolved_format(fmt: str) -> list[str]:
@@ -89,7 +90,7 @@ def read(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructTyp
             reader = reader.schema(schema)
         try:
             return reader.load(path)
-        except AnalysisException as err:
+        except Exception as err:
             if not _missing_source(err):
                 raise
             last = err
@@ -148,7 +149,7 @@ def write(
         try:
             writer.format(name).save(path)
             return
-        except AnalysisException as err:
+        except Exception as err:
             if not _missing_source(err):
                 raise
             last = err

@@ -71,3 +71,14 @@ def assert_same_rows(df, sql: str, data_dir: str, ordered: bool = False, tables:
         assert not diff_missing and not diff_extra, (
             f"missing {list(diff_missing.items())[:5]} extra {list(diff_extra.items())[:5]}"
             f" ({len(expected)} expected, {len(got)} got)")
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as printed by ``explain``."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
