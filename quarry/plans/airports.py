@@ -69,6 +69,8 @@ def airports_with_departure_counts(spark: SparkSession, data_dir: str) -> DataFr
     """Every airport row with the number of flights departing from its code, 0 when none."""
     airports = read_airports(spark, data_dir)
     counts = departures_per_origin(read_delays(spark, data_dir))
+    # The counts side has one row per origin code; adaptive execution broadcasts it when its measured
+    # shuffle size is small. The airport rows are the preserved side, so they cannot be the broadcast side.
     joined = airports.join(counts, airports["IATA"] == counts["origin"], "left")
     return joined.select("City", "State", "Country", "IATA",
                          F.coalesce(F.col("departures"), F.lit(0).cast("bigint")).alias("departures"))

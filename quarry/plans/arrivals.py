@@ -176,3 +176,15 @@ def flights_partitioned_rewrite(spark: SparkSession, data_dir: str, start: str =
     write(batch, root, "parquet", mode="overwrite", partition_by=["month"], replace_partitions_only=True,
           sources=[table_path(data_dir, "delay_arrivals")])
     return read(spark, root, "parquet", schema=PARTITIONED_FLIGHT_SCHEMA)
+
+
+ARRIVAL_REJECTION_SUMMARY_SQL = f"""
+SELECT CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason, COUNT(*) AS rows
+FROM (SELECT {_DUCK_REASON} AS reason FROM delay_arrivals) GROUP BY 1, 2
+"""
+
+
+def arrival_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality report: arrived rows per status and rejection reason (accepted rows have a NULL reason)."""
+    checked = validated(read_arrivals(spark, data_dir))
+    return checked.groupBy("status", "reason").agg(F.count(F.lit(1)).alias("rows"))

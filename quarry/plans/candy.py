@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import observed_row_count, ranked_totals
@@ -53,3 +53,18 @@ def candy_totals_for_state(spark: SparkSession, data_dir: str, state: str = "CA"
     counts = load_table(spark, data_dir, "candy_counts")
     return ranked_totals(counts.select("State", "Color", "Count"), ["State", "Color"], "Count", "Total",
                          where=F.col("State") == state)
+
+
+CANDY_COLOR_SHARE_BY_STATE_SQL = """
+SELECT State, Color, Total, CAST(round(100.0 * Total / SUM(Total) OVER (PARTITION BY State), 2) AS DOUBLE) AS pct
+FROM (SELECT State, Color, CAST(SUM("Count") AS BIGINT) AS Total FROM candy_counts GROUP BY State, Color)
+"""
+
+
+def candy_color_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each colour's total and its percentage of its state's total. The window runs over the per-(state,
+    colour) totals, a few rows per state, so a state holding a third of the input is no larger here."""
+    counts = load_table(spark, data_dir, "candy_counts")
+    totals = counts.groupBy("State", "Color").agg(F.sum("Count").alias("Total"))
+    state_total = F.sum("Total").over(Window.partitionBy("State"))
+    return totals.withColumn("pct", F.round(F.col("Total") * 100.0 / state_total, 2))

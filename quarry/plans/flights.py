@@ -213,3 +213,18 @@ def sea_monthly_delay_pivot(spark: SparkSession, data_dir: str, origin: str = "S
         mean_decimal(F.col("JAN_s"), F.col("JAN_n")).alias("JAN_AvgDelay"), "JAN_MaxDelay",
         mean_decimal(F.col("FEB_s"), F.col("FEB_n")).alias("FEB_AvgDelay"), "FEB_MaxDelay",
     )
+
+
+def route_delay_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per route: flights, flights with a delay, and the approximate median and 90th percentile delay.
+
+    Percentiles come from a mergeable quantile sketch per task (``percentile_approx``), so a route holding a
+    large share of the flights needs bounded memory; the rank error is at most 1/``accuracy`` of its rows.
+    """
+    flights = read_delays(spark, data_dir)
+    return flights.groupBy("origin", "destination").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count("delay").alias("delayed_rows"),
+        F.percentile_approx("delay", 0.5, accuracy).alias("median_delay"),
+        F.percentile_approx("delay", 0.9, accuracy).alias("p90_delay"),
+    )

@@ -154,3 +154,13 @@ def apply_rollback(latest: DataFrame, rollback: DataFrame, key: str = "loan_id")
     values = [c for c in latest.columns if c != key]
     kept = latest.join(rollback.select(key), key, "left_anti")
     return kept.unionByName(rollback.where(F.col("action") != "delete").select(key, *values))
+
+
+LOANS_ROLLBACK_APPLIED_SQL = LOANS_AS_OF_VERSION_SQL
+
+
+def loans_rollback_applied(spark: SparkSession, data_dir: str, version: int = 6) -> DataFrame:
+    """The latest loan table with its rollback rows to ``version`` applied; equals the table as of
+    ``version``, which makes it a check of the rollback."""
+    latest = loans_state_at(spark, data_dir, None)
+    return apply_rollback(latest, loans_rollback_changes(spark, data_dir, version))

@@ -66,3 +66,42 @@ JOBS = [
 def test_job_matches_sql(spark, request, data, job, sql):
     data_dir = request.getfixturevalue(data)
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+EXTRA = [
+    (arrivals.arrival_rejection_summary, arrivals.ARRIVAL_REJECTION_SUMMARY_SQL),
+    (loans.loans_rollback_applied, loans.LOANS_ROLLBACK_APPLIED_SQL),
+    (candy.candy_color_share_by_state, candy.CANDY_COLOR_SHARE_BY_STATE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", EXTRA, ids=[j.__name__ for j, _ in EXTRA])
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_added_job_matches_sql(spark, request, data, job, sql):
+    data_dir = request.getfixturevalue(data)
+    assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+def test_route_percentiles_against_exact_ranks(spark, odd):
+    """The approximate percentiles lie within the sketch's rank error of the exact ones."""
+    import duckdb
+
+    got = {(r.origin, r.destination): r for r in flights.route_delay_percentiles(spark, odd).collect()}
+    con = duckdb.connect()
+    rows = con.execute(f"""
+        SELECT origin, destination, COUNT(*) AS flights, list_sort(list(delay) FILTER (WHERE delay IS NOT NULL))
+        FROM read_parquet('{odd}/departure_delays.parquet') GROUP BY 1, 2""").fetchall()
+    assert len(rows) == len(got)
+    for origin, destination, n, delays in rows:
+        delays = delays or []
+        r = got[(origin, destination)]
+        assert r.flights == n and r.delayed_rows == len(delays)
+        for q, value in ((0.5, r.median_delay), (0.9, r.p90_delay)):
+            if not delays:
+                assert value is None
+                continue
+            slack = max(1, int(len(delays) / 10000) + 1)
+            rank = delays.index(value) if value in delays else -1
+            target = int(q * len(delays))
+            lo, hi = delays[max(0, target - slack - 1)], delays[min(len(delays) - 1, target + slack)]
+            assert rank >= 0 and lo <= value <= hi
