@@ -10,7 +10,7 @@ from quarry.functions.labels import delay_bands, on_time_status
 from quarry.functions.parsing import month_of_code, parse_date_code
 from quarry.operators.aggregates import mean_decimal, pivot
 from quarry.operators.ranking import top_n_per_group
-from quarry.sources.catalog import create_view, save_table, use_database
+from quarry.sources.catalog import create_table_as, create_view, use_database
 from quarry.sources.files import load_table, read_csv
 
 # Declared schema of the departure-delay files; `date` stays text so its leading zero survives.
@@ -150,9 +150,17 @@ def route_totals(flights: DataFrame, origins=LISTED_ORIGINS) -> DataFrame:
 
 def route_delay_totals(spark: SparkSession, data_dir: str, database: str = "learn_spark_db",
                        table: str = "departurewindow") -> DataFrame:
-    """Route totals for the listed origins, saved as a managed table (replacing an earlier one) and read back."""
+    """Route totals for the listed origins, materialised with CREATE TABLE ... AS SELECT over a session view
+    of the delays (replacing an earlier table) and read back."""
     name = f"{use_database(spark, database)}.{table}"
-    save_table(route_totals(read_delays(spark, data_dir)), name, "parquet", mode="overwrite")
+    create_view(read_delays(spark, data_dir), "departure_delays_vw")
+    args = {f"o{i}": o for i, o in enumerate(LISTED_ORIGINS)}
+    markers = ", ".join(f":{k}" for k in args)
+    create_table_as(spark, name, f"""
+        SELECT origin, destination, SUM(delay) AS totaldelays
+        FROM departure_delays_vw
+        WHERE origin IN ({markers})
+        GROUP BY origin, destination""", args=args)
     return spark.table(name)
 
 
