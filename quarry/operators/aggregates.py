@@ -112,3 +112,13 @@ def pivot(df: DataFrame, keys: Sequence[str], on: str, values: Sequence, labels:
             spark_name = f"{value}_{name}" if len(aggs) > 1 else f"{value}"
             cols.append(F.col(f"`{spark_name}`").alias(f"{label}_{name}"))
     return out.select(*cols)
+
+
+def tie_spreader(df: DataFrame) -> Column:
+    """A last sort key for orderings whose ties may come in any order: a hash of the whole row.
+
+    A global sort range-partitions on its keys and cannot split rows whose keys are equal, so a value held
+    by a large share of the rows would be sorted by one task. With this key appended, equal keys are spread
+    over several partitions; identical rows stay together, which leaves the order valid.
+    """
+    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])

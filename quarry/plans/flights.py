@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.labels import delay_bands, on_time_status
 from quarry.functions.parsing import month_of_code, parse_date_code
-from quarry.operators.aggregates import mean_decimal, pivot
+from quarry.operators.aggregates import mean_decimal, pivot, tie_spreader
 from quarry.operators.ranking import top_n_per_group
 from quarry.sources.catalog import create_table_as, create_view, use_database
 from quarry.sources.files import load_table, read_csv
@@ -53,10 +53,10 @@ SELECT distance, origin, destination FROM departure_delays WHERE distance > 1000
 
 
 def long_distance_flights_frame(flights: DataFrame, min_distance: int = 1000) -> DataFrame:
-    """DataFrame form: flights longer than ``min_distance`` miles, longest first."""
-    return (flights.select("distance", "origin", "destination")
-            .where(F.col("distance") > min_distance)
-            .orderBy(F.col("distance").desc()))
+    """DataFrame form: flights longer than ``min_distance`` miles, longest first (a busy route has one
+    distance, so equal distances are spread over partitions by a row hash)."""
+    rows = flights.select("distance", "origin", "destination").where(F.col("distance") > min_distance)
+    return rows.orderBy(F.col("distance").desc(), tie_spreader(rows))
 
 
 def long_distance_flights(spark: SparkSession, data_dir: str, min_distance: int = 1000,
@@ -64,7 +64,8 @@ def long_distance_flights(spark: SparkSession, data_dir: str, min_distance: int
     """SQL form over a session view of the delays; the plan equals the DataFrame form's."""
     create_view(read_delays(spark, data_dir), view)
     return spark.sql(
-        f"SELECT distance, origin, destination FROM {view} WHERE distance > :d ORDER BY distance DESC",
+        f"SELECT distance, origin, destination FROM {view} WHERE distance > :d "
+        "ORDER BY distance DESC, xxhash64(distance, origin, destination)",
         args={"d": min_distance},
     )
 
@@ -81,9 +82,8 @@ def sfo_to_ord_long_delays(spark: SparkSession, data_dir: str, origin: str = "SF
     reach the Parquet scan; the date code is parsed only for the rows that pass."""
     flights = read_delays(spark, data_dir).where(
         (F.col("origin") == origin) & (F.col("destination") == destination) & (F.col("delay") > min_delay))
-    return (flights.select(parse_date_code("date", FLIGHT_YEAR).alias("flightdate"), "delay", "origin",
-                           "destination")
-            .orderBy(F.col("delay").desc()))
+    rows = flights.select(parse_date_code("date", FLIGHT_YEAR).alias("flightdate"), "delay", "origin", "destination")
+    return rows.orderBy(F.col("delay").desc(), tie_spreader(rows))
 
 
 FLIGHT_DELAY_BANDS_SQL = """
@@ -102,8 +102,8 @@ def flight_delay_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight with its delay band, ordered by origin then delay descending (a range-partitioned sort on
     both keys, so a busy origin is split over several tasks by delay)."""
     flights = read_delays(spark, data_dir)
-    return (flights.select("delay", "origin", "destination", delay_bands(F.col("delay")).alias("FlightDelays"))
-            .orderBy(F.col("origin").asc(), F.col("delay").desc()))
+    labelled = flights.select("delay", "origin", "destination", delay_bands(F.col("delay")).alias("FlightDelays"))
+    return labelled.orderBy(F.col("origin").asc(), F.col("delay").desc(), tie_spreader(labelled))
 
 
 def early_january_condition(origin: str = "SEA", destination: str = "SFO", prefix: str = "01010"):
