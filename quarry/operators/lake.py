@@ -122,6 +122,15 @@ def rollback_changes(base: DataFrame, changes: DataFrame, key: str, values: Sequ
     return out.where(F.col("action").isNotNull())
 
 
+def merge_reduced(target: DataFrame, reduced: DataFrame, key: str, values: Sequence[str], op: str = "op",
+                  delete_op: str = "delete") -> DataFrame:
+    """MERGE of a feed already reduced to one change per key: matched keys are replaced by upserts or removed
+    by deletes, unmatched upserts are inserted, other rows stay. Columns of the feed that ``target`` lacks are
+    added (NULL for untouched rows), so the table's schema evolves."""
+    kept = with_columns_of(target.join(reduced.select(key), key, "left_anti"), reduced, [key, *values])
+    return kept.unionByName(reduced.where(F.col(op) != delete_op).select(key, *values))
+
+
 def append_evolving(a: DataFrame, b: DataFrame) -> DataFrame:
     """Stack two batches by column name; a column missing from one side is NULL there."""
     return a.unionByName(b, allowMissingColumns=True)

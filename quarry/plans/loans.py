@@ -117,13 +117,20 @@ LOANS_MERGE_CHANGES_SQL = _duck_state_sql("TRUE")
 LOANS_AS_OF_VERSION_SQL = _duck_state_sql("version <= 6")
 
 
+def merge_feed(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """Reduce the change feed to one change per loan (highest seq), then merge it into ``table``: deletes
+    remove, upserts replace or insert the whole row, and the table gains the ``closed`` column."""
+    return lake.merge_reduced(table, lake.latest_changes(changes, "loan_id"), "loan_id", VALUE_COLUMNS)
+
+
 def loans_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole change feed into the loan table: the feed is reduced to one change per loan (highest
-    seq), the table's schema grows by ``closed``, and the merged table is written as a new version folder and
-    read back. Merging the same feed again gives the same table."""
-    merged = loans_state_at(spark, data_dir, None)
-    return _write_new(spark, merged, "loans_merged",
-                      [table_path(data_dir, "loan_risks"), table_path(data_dir, "loan_changes")])
+    """Merge the whole change feed into the loan table and write the merged table as a new version (a new
+    folder beside the snapshot, which stays version 0); returns the new version read back. Merging the same
+    feed again gives the same table."""
+    merged = merge_feed(read_loans(spark, data_dir), read_changes(spark, data_dir))
+    dst = f"{fresh_dir(spark, 'loans_table')}/version=1"
+    write(merged, dst, "parquet", sources=[table_path(data_dir, "loan_risks"), table_path(data_dir, "loan_changes")])
+    return read(spark, dst, "parquet")
 
 
 def loans_as_of_version(spark: SparkSession, data_dir: str, version: int = 6) -> DataFrame:

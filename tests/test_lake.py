@@ -96,3 +96,13 @@ def test_append_evolving_fills_missing_columns(spark):
     a = spark.createDataFrame([(1, 2)], "x int, y int")
     b = spark.createDataFrame([(3, 4, "c")], "x int, y int, z string")
     assert [tuple(r) for r in lake.append_evolving(a, b).orderBy("x").collect()] == [(1, 2, None), (3, 4, "c")]
+
+
+def test_merge_reduced_feed_equals_replay_and_is_idempotent(spark):
+    base, changes = _feed(spark)
+    values = ["a", "s", "flag"]
+    reduced = lake.latest_changes(changes, "id")
+    merged = lake.merge_reduced(base, reduced, "id", values)
+    assert merged.columns == ["id", "a", "s", "flag"]
+    assert _rows(merged) == _rows(lake.state_at(base, changes, "id", values))
+    assert _rows(lake.merge_reduced(merged, reduced, "id", values)) == _rows(merged)

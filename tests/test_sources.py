@@ -136,3 +136,22 @@ def test_images_decode_and_listing(spark):
         ("fake.jpg", 12, b"not an image")]
     assert sorted(os.listdir(folder)) == sorted(files)
     assert read_binary(spark, folder).count() == len(files)
+
+
+def test_managed_table_drop_removes_files_and_plans(spark, odd):
+    from quarry.plans.catalog_jobs import flights_managed_table
+    from quarry.plans.loans import loans_joined_to_changes
+    from tests.helpers import plan_text
+
+    df = flights_managed_table(spark, odd)
+    assert df.count() == spark.read.parquet(f"{odd}/departure_delays.parquet").count()
+    location = spark.sql("DESCRIBE TABLE EXTENDED learn_spark_db.managed_us_delay_flights_tbl") \
+        .where("col_name = 'Location'").first()["data_type"]
+    local = location[len("file:"):] if location.startswith("file:") else location
+    assert os.path.isdir(local)
+    catalog.drop_table(spark, "learn_spark_db.managed_us_delay_flights_tbl")
+    assert not os.path.exists(local)
+    joined = loans_joined_to_changes(spark, odd)
+    joined.collect()
+    final = plan_text(joined)
+    assert "isFinalPlan=true" in final and "SortMergeJoin" in final and "BroadcastHashJoin" not in final
