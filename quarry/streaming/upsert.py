@@ -1,23 +1,36 @@
-"""Merging a change feed into a table as a stream, one version folder per micro-batch.
-
-The table is kept with two bookkeeping columns per key: the sequence number of the change that produced the
-row (NULL for the starting snapshot) and whether that change was a delete (a tombstone). A change replaces a
-row only if its sequence number is higher, so the result is the same whatever the batch boundaries or the
-order in which files are picked up, and replaying a batch changes nothing. Batch ``n`` reads version
-``n - 1`` (or the starting table) and writes version ``n``; readers drop the tombstones.
+"""Merging a change feed into a table as a stream.
+
+The table lives in bucket folders (``_bucket = pmod(xxhash64(key), buckets)``). A micro-batch rewrites only
+the buckets its changes touch: it reads those buckets (pruned at run time through the semi join on the bucket
+column), merges, stages the merged buckets under a folder named by the batch id, then replaces just those
+bucket folders (dynamic partition overwrite). Untouched buckets are never read or written, so the cost of a
+batch follows the size of the batch, not of the table.
+
+Each row keeps the sequence number of the change that produced it (NULL for the starting snapshot) and whether
+that change was a delete (a tombstone). A change replaces a row only if its sequence number is higher, so the
+result does not depend on batch boundaries or on the order in which files are picked up. If a batch is
+replayed after a failure, a complete staging folder is reused and the bucket replacement simply runs again,
+so a replay changes nothing and a replacement interrupted half-way is finished.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.operators.lake import with_columns_of
 from quarry.streaming.ingest import file_stream
 
+BUCKET = "_bucket"
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
 
 def _state_rows(table: DataFrame, key: str, values: Sequence[str], like: DataFrame) -> DataFrame:
     if "_seq" not in table.columns:  # the starting snapshot: oldest possible rows
@@ -44,22 +57,54 @@ def visible(state: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     return state.where(~F.col("_deleted")).select(key, *values)
 
 
-def version_path(root: str, batch_id: int) -> str:
-    return f"{root}/version={batch_id:010d}"
+def _committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` completed (its success marker exists)."""
+    try:
+        spark.read.text(f"{folder}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
+def _replace_buckets(merged: DataFrame, table_dir: str) -> None:
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
+     .parquet(table_dir))
+
+
+def init_table(spark: SparkSession, start_table: str, changes_like: DataFrame, table_dir: str, key: str,
+               values: Sequence[str], buckets: int) -> None:
+    """Lay the starting snapshot out in bucket folders, unless an earlier run already did."""
+    if _committed(spark, table_dir):
+        return
+    snapshot = merge_changes(spark.read.parquet(start_table), changes_like.limit(0), key, values)
+    snapshot.withColumn(BUCKET, bucket_of(key, buckets)).write.mode("overwrite").partitionBy(BUCKET) \
+        .parquet(table_dir)
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str, key: str,
+                values: Sequence[str], buckets: int) -> None:
+    """Merge one micro-batch into the bucketed table (idempotent for a given batch id)."""
+    staging = f"{table_dir}_staging/batch={batch_id:010d}"
+    if not _committed(spark, staging):
+        changes = batch.withColumn(BUCKET, bucket_of(key, buckets))
+        touched = changes.select(BUCKET).distinct()
+        current = spark.read.parquet(table_dir).join(touched, BUCKET, "left_semi").drop(BUCKET)
+        merged = merge_changes(current, changes, key, values).withColumn(BUCKET, bucket_of(key, buckets))
+        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    _replace_buckets(spark.read.parquet(staging), table_dir)
 
 
-def run_upsert_stream(spark: SparkSession, start_table: str, source_dir: str, schema: StructType | str,
-                      table_root: str, checkpoint_dir: str, key: str, values: Sequence[str],
+def run_upsert_stream(spark: SparkSession, start_table: str, source_dir: str, schema: StructType,
+                      table_dir: str, checkpoint_dir: str, key: str, values: Sequence[str], buckets: int = 64,
                       max_files_per_trigger: int | None = None) -> int | None:
-    """Merge every arrived change file not yet applied into the table, one new version per micro-batch,
-    then stop. ``start_table`` is the Parquet snapshot that version 0 starts from. Returns the id of the
-    last batch this run wrote (None if nothing new arrived)."""
+    """Merge every arrived change file not yet applied into the bucketed table at ``table_dir`` (started
+    from the Parquet snapshot ``start_table``), then stop. Returns the id of the last batch this run
+    merged (None if nothing new arrived)."""
+    init_table(spark, start_table, spark.createDataFrame([], schema), table_dir, key, values, buckets)
     last: list[int] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = (spark.read.parquet(version_path(table_root, batch_id - 1)) if batch_id > 0
-                else spark.read.parquet(start_table))
-        merge_changes(prev, batch, key, values).write.mode("overwrite").parquet(version_path(table_root, batch_id))
+        merge_batch(spark, batch, batch_id, table_dir, key, values, buckets)
         last.append(batch_id)
 
     stream = file_stream(spark, source_dir, schema, max_files_per_trigger=max_files_per_trigger)
@@ -71,6 +116,6 @@ def run_upsert_stream(spark: SparkSession, start_table: str, source_dir: str, sc
     return last[-1] if last else None
 
 
-def read_version(spark: SparkSession, table_root: str, batch_id: int, key: str, values: Sequence[str]) -> DataFrame:
-    """The visible table at the version written by ``batch_id``."""
-    return visible(spark.read.parquet(version_path(table_root, batch_id)), key, values)
+def read_table(spark: SparkSession, table_dir: str, key: str, values: Sequence[str]) -> DataFrame:
+    """The merged table as readers see it."""
+    return visible(spark.read.parquet(table_dir), key, values)
