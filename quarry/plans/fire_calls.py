@@ -201,3 +201,14 @@ def fire_calls_by_year_and_type(spark: SparkSession, data_dir: str) -> DataFrame
     calls = read_fire_calls(spark, data_dir)
     return (calls.select(F.year(parse_date("CallDate")).alias("year"), "CallType")
             .groupBy("year", "CallType").agg(F.count(F.lit(1)).alias("dispatches")))
+
+
+def fire_response_by_neighborhood(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per neighbourhood and call year: dispatch rows, mean response delay and an approximate 90th
+    percentile from a mergeable sketch (bounded memory however many dispatches a group holds)."""
+    calls = read_fire_calls(spark, data_dir)
+    return (calls.select("Neighborhood", F.year(parse_date("CallDate")).alias("year"), "Delay")
+            .groupBy("Neighborhood", "year")
+            .agg(F.count(F.lit(1)).alias("dispatches"),
+                 F.avg("Delay").alias("avg_delay"),
+                 F.percentile_approx("Delay", 0.9, accuracy).alias("p90_delay")))

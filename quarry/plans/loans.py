@@ -171,3 +171,19 @@ def loans_rollback_applied(spark: SparkSession, data_dir: str, version: int = 6)
     ``version``, which makes it a check of the rollback."""
     latest = loans_state_at(spark, data_dir, None)
     return apply_rollback(latest, loans_rollback_changes(spark, data_dir, version))
+
+
+LOAN_STATE_HISTORY_SQL = """
+SELECT loan_id, version, seq, op, funded_amnt, paid_amnt, addr_state, closed FROM (
+  SELECT *, row_number() OVER (PARTITION BY loan_id, version ORDER BY seq DESC) AS rn FROM loan_changes)
+WHERE rn = 1
+"""
+
+
+def loan_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit trail: for each loan and each version in which it changed, the change that stood at the end of
+    that version (highest seq), with its operation and values. One aggregation per (loan, version)."""
+    changes = read_changes(spark, data_dir)
+    w = F.max(F.struct("seq", "op", *VALUE_COLUMNS)).alias("_w")
+    last = changes.groupBy("loan_id", "version").agg(w)
+    return last.select("loan_id", "version", *[F.col(f"_w.{c}").alias(c) for c in ["seq", "op", *VALUE_COLUMNS]])

@@ -72,6 +72,7 @@ EXTRA = [
     (arrivals.arrival_rejection_summary, arrivals.ARRIVAL_REJECTION_SUMMARY_SQL),
     (loans.loans_rollback_applied, loans.LOANS_ROLLBACK_APPLIED_SQL),
     (candy.candy_color_share_by_state, candy.CANDY_COLOR_SHARE_BY_STATE_SQL),
+    (loans.loan_state_history, loans.LOAN_STATE_HISTORY_SQL),
 ]
 
 
@@ -105,3 +106,29 @@ def test_route_percentiles_against_exact_ranks(spark, odd):
             target = int(q * len(delays))
             lo, hi = delays[max(0, target - slack - 1)], delays[min(len(delays) - 1, target + slack)]
             assert rank >= 0 and lo <= value <= hi
+
+
+def test_neighborhood_response_against_exact(spark, odd):
+    """Counts and means are exact; the 90th percentile is a value of the group near the exact rank."""
+    import duckdb
+
+    got = {(r.Neighborhood, r.year): r for r in fire_calls.fire_response_by_neighborhood(spark, odd).collect()}
+    con = duckdb.connect()
+    year = fire_calls._DUCK_DATE.format(c="CallDate")
+    rows = con.execute(f"""
+        SELECT Neighborhood, CAST(year({year}) AS INTEGER) AS y, COUNT(*), AVG(Delay),
+               list_sort(list(Delay) FILTER (WHERE Delay IS NOT NULL))
+        FROM read_parquet('{odd}/fire_calls.parquet') GROUP BY 1, 2""").fetchall()
+    assert len(rows) == len(got)
+    for hood, year_, n, mean, delays in rows:
+        r = got[(hood, year_)]
+        assert r.dispatches == n
+        assert (r.avg_delay is None and mean is None) or abs(r.avg_delay - mean) <= 1e-6 * max(1.0, abs(mean))
+        delays = delays or []
+        if not delays:
+            assert r.p90_delay is None
+            continue
+        target = int(0.9 * len(delays))
+        slack = int(len(delays) / 10000) + 2
+        lo, hi = delays[max(0, target - slack)], delays[min(len(delays) - 1, target + slack)]
+        assert lo <= r.p90_delay <= hi
