@@ -155,3 +155,23 @@ def test_managed_table_drop_removes_files_and_plans(spark, odd):
     joined.collect()
     final = plan_text(joined)
     assert "isFinalPlan=true" in final and "SortMergeJoin" in final and "BroadcastHashJoin" not in final
+
+
+def test_csv_reading_edge_cases(spark):
+    # Made-up file: text in an integer column, an empty field, a quoted separator and a tab-separated twin.
+    folder = _tmp()
+    with open(os.path.join(folder, "f.csv"), "w") as fh:
+        fh.write('DEST_COUNTRY_NAME,ORIGIN_COUNTRY_NAME,count\n"Korea, South",X,12\nA,B,twelve\nC,,7\n')
+    rows = [tuple(r) for r in read_csv(spark, folder, SUMMARY_SCHEMA).collect()]
+    assert rows == [("Korea, South", "X", 12), ("A", "B", None), ("C", None, 7)]
+    as_text = read_csv(spark, folder)
+    assert [f.dataType.simpleString() for f in as_text.schema.fields] == ["string"] * 3
+    inferred = read_csv(spark, folder, infer=True)
+    assert inferred.schema["count"].dataType.simpleString() == "string"
+    no_header = read_csv(spark, folder, SUMMARY_SCHEMA, header=False).collect()
+    assert no_header[0].DEST_COUNTRY_NAME == "DEST_COUNTRY_NAME" and no_header[0]["count"] is None
+    tsv = _tmp()
+    with open(os.path.join(tsv, "a.tsv"), "w") as fh:
+        fh.write("City\tState\tCountry\tIATA\nSeattle\tWA\tUSA\tSEA\nToronto\t\tCanada\tYYZ\n")
+    airports = read_csv(spark, tsv, header=True, infer=True, sep="\t").collect()
+    assert [tuple(r) for r in airports] == [("Seattle", "WA", "USA", "SEA"), ("Toronto", None, "Canada", "YYZ")]
