@@ -22,6 +22,7 @@ def test_update_and_delete_keep_null_condition_rows(spark):
 
 
 def _feed(spark):
+    # A made-up snapshot and change feed covering update, delete, re-insert, repeats and a new key.
     base = spark.createDataFrame([(1, 10, "x"), (2, 20, "y"), (3, 30, "z")], BASE)
     changes = spark.createDataFrame([
         (1, 1, 1, "upsert", 11, "x1", None),
