@@ -126,3 +126,13 @@ def array_examples(readings: DataFrame) -> DataFrame:
         A.contains_value("celcius", 38).alias("threshold"),
         A.mean_fahrenheit("celcius").alias("avgFahrenheit"),
     )
+
+
+ARRAY_EXAMPLES_SQL_TEMPLATE = f"""
+SELECT id, celcius,
+  list_transform(celcius, lambda t: {_DUCK_F}) AS fahrenheit,
+  list_filter(celcius, lambda t: t > 38) AS high,
+  {_DUCK_HAS_38} AS threshold,
+  {_DUCK_MEAN_F} AS avgFahrenheit
+FROM ({{readings}})
+"""

@@ -45,6 +45,30 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(norm(x) for x in row) for row in df.collect()]
 
 
+_DUCK_TYPES = {"INTEGER": "int", "BIGINT": "bigint", "VARCHAR": "string", "DOUBLE": "double", "FLOAT": "float",
+               "BOOLEAN": "boolean", "TIMESTAMP": "timestamp_ntz", "BLOB": "binary", "SMALLINT": "smallint"}
+
+
+def duck_type(name: str) -> str:
+    """Spark's simple type name for a DuckDB result type."""
+    if name.endswith("[]"):
+        return f"array<{duck_type(name[:-2])}>"
+    if name.startswith("DECIMAL"):
+        return name.lower().replace(" ", "")
+    return _DUCK_TYPES.get(name, name.lower())
+
+
+def duck_schema(sql: str, data_dir: str) -> list[str]:
+    con = duckdb.connect()
+    for f in os.listdir(data_dir):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{data_dir}/{f}')")
+    cur = con.execute(f"SELECT * FROM ({sql}) LIMIT 0")
+    out = [duck_type(str(d[1])) for d in cur.description]
+    con.close()
+    return out
+
+
 def duck_rows(sql: str, data_dir: str, tables: list[str] | None = None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     names = tables
