@@ -66,18 +66,35 @@ def _committed(spark: SparkSession, folder: str) -> bool:
         return False
 
 
+def _by_bucket(df: DataFrame) -> DataFrame:
+    # One writing task per bucket, so each bucket folder gets one file per write, not one per input task.
+    return df.repartition(BUCKET)
+
+
 def _replace_buckets(merged: DataFrame, table_dir: str) -> None:
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
      .parquet(table_dir))
 
 
+# Rows per bucket when the bucket count is derived from the snapshot (a few hundred megabytes of rows).
+ROWS_PER_BUCKET = 2_000_000
+
+
+def bucket_count(spark: SparkSession, start_table: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Buckets for a table started from ``start_table``: enough to keep each near ``rows_per_bucket`` rows,
+    at least 8. Derived from the fixed snapshot, so every run and restart agrees. Parquet answers the count
+    from file footers."""
+    rows = spark.read.parquet(start_table).count()
+    return max(8, -(-rows // rows_per_bucket))
+
+
 def init_table(spark: SparkSession, start_table: str, changes_like: DataFrame, table_dir: str, key: str,
                values: Sequence[str], buckets: int) -> None:
     """Lay the starting snapshot out in bucket folders, unless an earlier run already did."""
     if _committed(spark, table_dir):
         return
     snapshot = merge_changes(spark.read.parquet(start_table), changes_like.limit(0), key, values)
-    snapshot.withColumn(BUCKET, bucket_of(key, buckets)).write.mode("overwrite").partitionBy(BUCKET) \
+    _by_bucket(snapshot.withColumn(BUCKET, bucket_of(key, buckets))).write.mode("overwrite").partitionBy(BUCKET) \
         .parquet(table_dir)
 
 
@@ -90,16 +107,17 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir:
         touched = changes.select(BUCKET).distinct()
         current = spark.read.parquet(table_dir).join(touched, BUCKET, "left_semi").drop(BUCKET)
         merged = merge_changes(current, changes, key, values).withColumn(BUCKET, bucket_of(key, buckets))
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+        _by_bucket(merged).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     _replace_buckets(spark.read.parquet(staging), table_dir)
 
 
 def run_upsert_stream(spark: SparkSession, start_table: str, source_dir: str, schema: StructType,
-                      table_dir: str, checkpoint_dir: str, key: str, values: Sequence[str], buckets: int = 64,
-                      max_files_per_trigger: int | None = None) -> int | None:
+                      table_dir: str, checkpoint_dir: str, key: str, values: Sequence[str],
+                      buckets: int | None = None, max_files_per_trigger: int | None = None) -> int | None:
     """Merge every arrived change file not yet applied into the bucketed table at ``table_dir`` (started
-    from the Parquet snapshot ``start_table``), then stop. Returns the id of the last batch this run
-    merged (None if nothing new arrived)."""
+    from the Parquet snapshot ``start_table``), then stop. ``buckets`` defaults to ``bucket_count``. Returns
+    the id of the last batch this run merged (None if nothing new arrived)."""
+    buckets = buckets or bucket_count(spark, start_table)
     init_table(spark, start_table, spark.createDataFrame([], schema), table_dir, key, values, buckets)
     last: list[int] = []
 
