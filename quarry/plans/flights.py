@@ -61,7 +61,8 @@ def long_distance_flights_frame(flights: DataFrame, min_distance: int = 1000) ->
 
 def long_distance_flights(spark: SparkSession, data_dir: str, min_distance: int = 1000,
                           view: str = "us_delay_flights_tbl") -> DataFrame:
-    """SQL form over a session view of the delays; the plan equals the DataFrame form's."""
+    """Flights longer than ``min_distance`` miles, longest first, as SQL over a session view of the delays;
+    gives the same rows in the same order as ``long_distance_flights_frame``."""
     create_view(read_delays(spark, data_dir), view)
     return spark.sql(
         f"SELECT distance, origin, destination FROM {view} WHERE distance > :d "
