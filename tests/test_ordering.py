@@ -65,3 +65,17 @@ def test_hot_key_sort_spreads_ties(spark):
     sizes = [r["n"] for r in spread.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()]
     assert len(sizes) > 1 and max(sizes) < 20000
     assert "xxhash64" in plan_text(df.orderBy("origin", "delay", tie_spreader(df)))
+
+
+def test_only_needed_columns_are_read(spark, odd):
+    assert "ReadSchema: struct<CallType:string>" in plan_text(fire_calls.fire_call_type_list(spark, odd))
+    assert "ReadSchema: struct<NumAlarms:int,Delay:float>" in plan_text(fire_calls.fire_alarm_delay_summary(spark, odd))
+    assert "ReadSchema: struct<ID:bigint,Campaigns:array<string>>" in plan_text(blogs.blog_campaign_counts(spark, odd))
+
+
+def test_broadcast_keeps_flights_unshuffled(spark, odd):
+    from quarry.plans import airports
+
+    plan = plan_text(airports.flights_with_both_cities(spark, odd))
+    assert plan.count("BroadcastHashJoin LeftOuter BuildRight") == 2
+    assert "Exchange hashpartitioning" not in plan  # the only exchanges carry the airport list
