@@ -38,9 +38,10 @@ def group_mean(df: DataFrame, keys: Sequence[str], value: str, name: str = "avg"
     return df.groupBy(*keys).agg(F.avg(value).alias(name))
 
 
-def partial_sums(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per-group partials ``<value>_sum`` and ``<value>_count`` (non-NULL values only), mergeable later."""
-    return df.groupBy(*keys).agg(F.sum(value).alias("partial_sum"), F.count(value).alias("partial_count"))
+def partial_sums(df: DataFrame, keys: Sequence[str], value: str, sum_name: str = "partial_sum",
+                 count_name: str = "partial_count") -> DataFrame:
+    """Per-group partial sum and count of the non-NULL ``value``s, mergeable later with ``merge_means``."""
+    return df.groupBy(*keys).agg(F.sum(value).alias(sum_name), F.count(value).alias(count_name))
 
 
 def merge_means(partials: DataFrame, keys: Sequence[str], sum_col: str = "partial_sum",

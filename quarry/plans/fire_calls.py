@@ -173,8 +173,9 @@ FIRE_MEAN_DELAY_FROM_PARTIALS_SQL = FIRE_MEAN_DELAY_BY_CALL_TYPE_SQL
 
 def fire_mean_delay_from_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean response delay per call type, merged from per-(call type, call date) partial sums and counts."""
-    partials = partial_sums(read_fire_calls(spark, data_dir), ["CallType", "CallDate"], "Delay")
-    return merge_means(partials, ["CallType"], name="avg_delay")
+    partials = partial_sums(read_fire_calls(spark, data_dir), ["CallType", "CallDate"], "Delay",
+                            "delay_sum", "delay_count")
+    return merge_means(partials, ["CallType"], "delay_sum", "delay_count", name="avg_delay")
 
 
 TOP_FIRE_CALL_TYPES_SQL = """
