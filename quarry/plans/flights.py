@@ -237,3 +237,21 @@ def route_delay_percentiles(spark: SparkSession, data_dir: str, accuracy: int =
         F.percentile_approx("delay", 0.5, accuracy).alias("median_delay"),
         F.percentile_approx("delay", 0.9, accuracy).alias("p90_delay"),
     )
+
+
+DELAYS_BY_DEPARTURE_HOUR_SQL = f"""
+SELECT CAST(hour({_DUCK_FLIGHTDATE}) AS INTEGER) AS hour, COUNT(*) AS flights, AVG(delay) AS avg_delay,
+       COUNT(*) FILTER (WHERE delay > 15) AS delayed_over_15
+FROM departure_delays WHERE {_DUCK_FLIGHTDATE} IS NOT NULL GROUP BY 1
+"""
+
+
+def delays_by_departure_hour(spark: SparkSession, data_dir: str, late_after: int = 15) -> DataFrame:
+    """Flights, mean delay and flights more than ``late_after`` minutes late per hour of the day, from the
+    date codes that name a real time (others are left out)."""
+    flights = read_delays(spark, data_dir)
+    hours = flights.select(F.hour(parse_date_code("date", FLIGHT_YEAR)).alias("hour"), "delay") \
+        .where(F.col("hour").isNotNull())
+    return hours.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("flights"), F.avg("delay").alias("avg_delay"),
+        F.count(F.when(F.col("delay") > late_after, True)).alias(f"delayed_over_{late_after}"))

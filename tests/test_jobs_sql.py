@@ -73,6 +73,7 @@ EXTRA = [
     (loans.loans_rollback_applied, loans.LOANS_ROLLBACK_APPLIED_SQL),
     (candy.candy_color_share_by_state, candy.CANDY_COLOR_SHARE_BY_STATE_SQL),
     (loans.loan_state_history, loans.LOAN_STATE_HISTORY_SQL),
+    (flights.delays_by_departure_hour, flights.DELAYS_BY_DEPARTURE_HOUR_SQL),
 ]
 
 
