@@ -115,11 +115,16 @@ def pivot(df: DataFrame, keys: Sequence[str], on: str, values: Sequence, labels:
     return out.select(*cols)
 
 
-def tie_spreader(df: DataFrame) -> Column:
-    """A last sort key for orderings whose ties may come in any order: a hash of the whole row.
+def tie_breakers(df: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """Extra sort keys for orderings whose ties may come in any order: the other columns, ascending.
 
     A global sort range-partitions on its keys and cannot split rows whose keys are equal, so a value held
-    by a large share of the rows would be sorted by one task. With this key appended, equal keys are spread
-    over several partitions; identical rows stay together, which leaves the order valid.
+    by a large share of the rows (one origin, one route's distance) would be sorted by one task. With the
+    remaining columns appended, equal keys are split over several partitions wherever the rows differ;
+    only identical rows stay together, which leaves the requested order intact. Map columns, which cannot
+    be ordered, are skipped.
     """
-    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    from pyspark.sql.types import MapType
+
+    return [F.col(f"`{f.name}`").asc() for f in df.schema.fields
+            if f.name not in keys and not isinstance(f.dataType, MapType)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.labels import delay_bands, on_time_status
 from quarry.functions.parsing import month_of_code, parse_date_code
-from quarry.operators.aggregates import mean_decimal, pivot, tie_spreader
+from quarry.operators.aggregates import mean_decimal, pivot, tie_breakers
 from quarry.operators.ranking import top_n_per_group
 from quarry.sources.catalog import create_table_as, create_view, use_database
 from quarry.sources.files import load_table, read_csv
@@ -54,9 +54,9 @@ SELECT distance, origin, destination FROM departure_delays WHERE distance > 1000
 
 def long_distance_flights_frame(flights: DataFrame, min_distance: int = 1000) -> DataFrame:
     """DataFrame form: flights longer than ``min_distance`` miles, longest first (a busy route has one
-    distance, so equal distances are spread over partitions by a row hash)."""
+    distance, so equal distances are split over partitions by the other columns)."""
     rows = flights.select("distance", "origin", "destination").where(F.col("distance") > min_distance)
-    return rows.orderBy(F.col("distance").desc(), tie_spreader(rows))
+    return rows.orderBy(F.col("distance").desc(), *tie_breakers(rows, ["distance"]))
 
 
 def long_distance_flights(spark: SparkSession, data_dir: str, min_distance: int = 1000,
@@ -66,7 +66,7 @@ def long_distance_flights(spark: SparkSession, data_dir: str, min_distance: int
     create_view(read_delays(spark, data_dir), view)
     return spark.sql(
         f"SELECT distance, origin, destination FROM {view} WHERE distance > :d "
-        "ORDER BY distance DESC, xxhash64(distance, origin, destination)",
+        "ORDER BY distance DESC, origin, destination",
         args={"d": min_distance},
     )
 
@@ -84,7 +84,7 @@ def sfo_to_ord_long_delays(spark: SparkSession, data_dir: str, origin: str = "SF
     flights = read_delays(spark, data_dir).where(
         (F.col("origin") == origin) & (F.col("destination") == destination) & (F.col("delay") > min_delay))
     rows = flights.select(parse_date_code("date", FLIGHT_YEAR).alias("flightdate"), "delay", "origin", "destination")
-    return rows.orderBy(F.col("delay").desc(), tie_spreader(rows))
+    return rows.orderBy(F.col("delay").desc(), *tie_breakers(rows, ["delay"]))
 
 
 FLIGHT_DELAY_BANDS_SQL = """
@@ -100,11 +100,12 @@ FROM departure_delays ORDER BY origin, delay DESC
 
 
 def flight_delay_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flight with its delay band, ordered by origin then delay descending (a range-partitioned sort on
-    both keys, so a busy origin is split over several tasks by delay)."""
+    """Every flight with its delay band, ordered by origin then delay descending (a range-partitioned sort;
+    a busy origin is split over several tasks by delay, and a busy (origin, delay) by destination)."""
     flights = read_delays(spark, data_dir)
     labelled = flights.select("delay", "origin", "destination", delay_bands(F.col("delay")).alias("FlightDelays"))
-    return labelled.orderBy(F.col("origin").asc(), F.col("delay").desc(), tie_spreader(labelled))
+    return labelled.orderBy(F.col("origin").asc(), F.col("delay").desc(),
+                            *tie_breakers(labelled, ["origin", "delay", "FlightDelays"]))
 
 
 def early_january_condition(origin: str = "SEA", destination: str = "SFO", prefix: str = "01010"):

@@ -58,13 +58,12 @@ def test_rank_limit_before_shuffle(spark, odd):
 
 def test_hot_key_sort_spreads_ties(spark):
     # Made-up rows: one key value held by every row, which a plain range sort would put in one partition.
-    df = spark.range(20000).select(F.lit("ATL").alias("origin"), F.lit(5).alias("delay"), "id")
-    from quarry.operators.aggregates import tie_spreader
+    from quarry.operators.aggregates import tie_breakers
 
-    spread = df.repartitionByRange(8, "origin", "delay", tie_spreader(df))
+    df = spark.range(20000).select(F.lit("ATL").alias("origin"), F.lit(5).alias("delay"), "id")
+    spread = df.repartitionByRange(8, "origin", "delay", *tie_breakers(df, ["origin", "delay"]))
     sizes = [r["n"] for r in spread.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()]
     assert len(sizes) > 1 and max(sizes) < 20000
-    assert "xxhash64" in plan_text(df.orderBy("origin", "delay", tie_spreader(df)))
 
 
 def test_only_needed_columns_are_read(spark, odd):
