@@ -232,12 +232,13 @@ def route_delay_percentiles(spark: SparkSession, data_dir: str, accuracy: int =
     large share of the flights needs bounded memory; the rank error is at most 1/``accuracy`` of its rows.
     """
     flights = read_delays(spark, data_dir)
-    return flights.groupBy("origin", "destination").agg(
+    per_route = flights.groupBy("origin", "destination").agg(
         F.count(F.lit(1)).alias("flights"),
         F.count("delay").alias("delayed_rows"),
-        F.percentile_approx("delay", 0.5, accuracy).alias("median_delay"),
-        F.percentile_approx("delay", 0.9, accuracy).alias("p90_delay"),
+        F.percentile_approx("delay", [0.5, 0.9], accuracy).alias("_q"),  # one sketch serves both
     )
+    return per_route.select("origin", "destination", "flights", "delayed_rows",
+                            F.col("_q")[0].alias("median_delay"), F.col("_q")[1].alias("p90_delay"))
 
 
 DELAYS_BY_DEPARTURE_HOUR_SQL = f"""
