@@ -166,15 +166,16 @@ def with_month(df: DataFrame) -> DataFrame:
 def flights_partitioned_rewrite(spark: SparkSession, data_dir: str, start: str = "2024-03-01",
                                 end: str = "2024-04-01") -> DataFrame:
     """Write the flight table in month folders, then overwrite only the months present in a batch of
-    accepted arrivals that arrived in [start, end). Untouched months are not rewritten."""
+    accepted arrivals that arrived in [start, end). Untouched months are not rewritten. Both writes are
+    rebalanced on the month, so each month folder holds a few files of reasonable size."""
     root = fresh_dir(spark, "flights_by_month")
-    write(with_month(read_delays(spark, data_dir)), root, "parquet", partition_by=["month"],
+    write(with_month(read_delays(spark, data_dir)), root, "parquet", partition_by=["month"], rebalance=True,
           sources=[table_path(data_dir, "departure_delays")])
     arrivals = read_arrivals(spark, data_dir).where(
         (F.col("arrived") >= F.lit(start).cast("timestamp_ntz")) & (F.col("arrived") < F.lit(end).cast("timestamp_ntz")))
     batch = with_month(accepted_flights(arrivals))
     write(batch, root, "parquet", mode="overwrite", partition_by=["month"], replace_partitions_only=True,
-          sources=[table_path(data_dir, "delay_arrivals")])
+          rebalance=True, sources=[table_path(data_dir, "delay_arrivals")])
     return read(spark, root, "parquet", schema=PARTITIONED_FLIGHT_SCHEMA)
 
 

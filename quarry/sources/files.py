@@ -120,6 +120,7 @@ def write(
     header: bool = True,
     partition_by: Iterable[str] | None = None,
     replace_partitions_only: bool = False,
+    rebalance: bool = False,
     sources: Iterable[str] = (),
     **options: str,
 ) -> None:
@@ -128,13 +129,20 @@ def write(
     The default mode fails if the target exists. ``sources`` lists the input paths of ``df``: writing onto one
     of them (or into or above it) is refused, since the lazy read would see its own output. With
     ``partition_by`` the data is laid out in one folder per key value; ``replace_partitions_only`` makes an
-    overwrite replace just the folders present in ``df``. CSV keeps a header line and text exactly as stored.
+    overwrite replace just the folders present in ``df``. With ``rebalance`` partitioned output is first
+    shuffled on the partition columns: rows of one folder are gathered into few tasks, while adaptive
+    execution splits an oversized folder over several tasks and merges small ones, so each folder gets a few
+    files of reasonable size instead of one small file from every input task. It costs a shuffle, so it is
+    meant for long-lived tables. CSV keeps a header line and text exactly as stored.
     """
     target = _norm(path)
     for src in sources:
         s = _norm(src)
         if target == s or target.startswith(s + "/") or s.startswith(target + "/"):
             raise ValueError(f"refusing to write {path!r}: it is an input of the data being written")
+    partition_by = list(partition_by or [])
+    if partition_by and rebalance:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).options(**options)
     if compression is not None:
         writer = writer.option("compression", compression)
