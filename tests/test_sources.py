@@ -175,3 +175,21 @@ def test_csv_reading_edge_cases(spark):
         fh.write("City\tState\tCountry\tIATA\nSeattle\tWA\tUSA\tSEA\nToronto\t\tCanada\tYYZ\n")
     airports = read_csv(spark, tsv, header=True, infer=True, sep="\t").collect()
     assert [tuple(r) for r in airports] == [("Seattle", "WA", "USA", "SEA"), ("Toronto", None, "Canada", "YYZ")]
+
+
+def test_save_table_at_chosen_path_is_external(spark):
+    path = os.path.join(_tmp(), "ext_rows")
+    db = catalog.use_database(spark, "quarry_test_db")
+    catalog.save_table(spark.createDataFrame([(1, "a"), (2, "b")], "id int, s string"), f"{db}.ext_rows",
+                       "parquet", path=path)
+    assert spark.table(f"{db}.ext_rows").count() == 2
+    catalog.drop_table(spark, f"{db}.ext_rows")
+    assert spark.read.parquet(path).count() == 2
+
+
+def test_create_table_as_select_replaces(spark):
+    db = catalog.use_database(spark, "quarry_test_db")
+    spark.range(5).createOrReplaceTempView("ctas_src")
+    catalog.create_table_as(spark, f"{db}.ctas", "SELECT id FROM ctas_src WHERE id < :n", args={"n": 3})
+    catalog.create_table_as(spark, f"{db}.ctas", "SELECT id FROM ctas_src WHERE id < :n", args={"n": 4})
+    assert sorted(r.id for r in spark.table(f"{db}.ctas").collect()) == [0, 1, 2, 3]
