@@ -193,3 +193,13 @@ def test_create_table_as_select_replaces(spark):
     catalog.create_table_as(spark, f"{db}.ctas", "SELECT id FROM ctas_src WHERE id < :n", args={"n": 3})
     catalog.create_table_as(spark, f"{db}.ctas", "SELECT id FROM ctas_src WHERE id < :n", args={"n": 4})
     assert sorted(r.id for r in spark.table(f"{db}.ctas").collect()) == [0, 1, 2, 3]
+
+
+def test_snappy_is_used_where_requested(spark):
+    df = spark.createDataFrame(AWKWARD, SUMMARY_SCHEMA)
+    suffix = {"parquet": ".snappy.parquet", "orc": ".snappy.orc", "json": ".json.snappy"}
+    for fmt, end in suffix.items():
+        path = os.path.join(_tmp(), fmt)
+        write(df, path, fmt, compression="snappy")
+        data_files = [f for f in os.listdir(path) if f.startswith("part-")]
+        assert data_files and all(f.endswith(end) for f in data_files), (fmt, data_files)
