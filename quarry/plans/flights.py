@@ -257,3 +257,28 @@ def delays_by_departure_hour(spark: SparkSession, data_dir: str, late_after: int
     return hours.groupBy("hour").agg(
         F.count(F.lit(1)).alias("flights"), F.avg("delay").alias("avg_delay"),
         F.count(F.when(F.col("delay") > late_after, True)).alias(f"delayed_over_{late_after}"))
+
+
+ROUTE_ON_TIME_RATE_BY_MONTH_SQL = f"""
+SELECT origin, destination, {_DUCK_MONTH} AS month, COUNT(delay) AS flights_with_delay,
+       COUNT(*) FILTER (WHERE delay <= 10) AS on_time,
+       CASE WHEN COUNT(delay) > 0
+            THEN CAST(round(100.0 * (COUNT(*) FILTER (WHERE delay <= 10)) / COUNT(delay), 2) AS DOUBLE) END
+         AS on_time_pct
+FROM departure_delays WHERE {_DUCK_MONTH} BETWEEN 1 AND 12 GROUP BY 1, 2, 3
+"""
+
+
+def route_on_time_rate_by_month(spark: SparkSession, data_dir: str, tolerance: int = 10) -> DataFrame:
+    """Punctuality per route and month: flights with a known delay, how many were at most ``tolerance``
+    minutes late, and that share as a percentage (NULL when no delay is known). Months come from the date
+    code; codes without a month 1-12 are left out."""
+    flights = read_delays(spark, data_dir).select("origin", "destination", "delay",
+                                                  month_of_code("date").alias("month"))
+    per = (flights.where(F.col("month").between(1, 12))
+           .groupBy("origin", "destination", "month")
+           .agg(F.count("delay").alias("flights_with_delay"),
+                F.count(F.when(F.col("delay") <= tolerance, True)).alias("on_time")))
+    return per.withColumn("on_time_pct", F.when(
+        F.col("flights_with_delay") > 0,
+        F.round(F.col("on_time") * 100.0 / F.col("flights_with_delay"), 2)))

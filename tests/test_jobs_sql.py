@@ -74,6 +74,7 @@ EXTRA = [
     (candy.candy_color_share_by_state, candy.CANDY_COLOR_SHARE_BY_STATE_SQL),
     (loans.loan_state_history, loans.LOAN_STATE_HISTORY_SQL),
     (flights.delays_by_departure_hour, flights.DELAYS_BY_DEPARTURE_HOUR_SQL),
+    (flights.route_on_time_rate_by_month, flights.ROUTE_ON_TIME_RATE_BY_MONTH_SQL),
 ]
 
 
