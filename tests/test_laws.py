@@ -55,3 +55,16 @@ def test_union_doubles_the_subset(spark, odd):
     subset = spark_rows(flights.sea_to_sfo_early_january_delays(spark, odd))
     combined = spark_rows(flights.flights_union_with_subset(spark, odd))
     assert sorted(combined, key=repr) == sorted(subset + subset, key=repr)
+
+
+def test_accepted_plus_rejected_is_the_input(spark, odd):
+    from quarry.plans import arrivals
+    from quarry.workspace import fresh_dir
+
+    raw = arrivals.read_arrivals(spark, odd)
+    written = arrivals.validate_to_tables(spark, raw, fresh_dir(spark, "test_validation"))
+    typed, rejected = arrivals.flight_table(written), arrivals.quarantine(written)
+    assert typed.count() + rejected.count() == raw.count()
+    assert [f.dataType.simpleString() for f in typed.schema.fields] == ["string", "int", "int", "string", "string"]
+    assert rejected.where("reason IS NULL").count() == 0
+    assert sorted(spark_rows(typed), key=repr) == sorted(spark_rows(arrivals.accepted_flights(raw)), key=repr)
