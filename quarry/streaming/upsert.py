@@ -88,6 +88,11 @@ def bucket_count(spark: SparkSession, start_table: str, rows_per_bucket: int = R
     return max(8, -(-rows // rows_per_bucket))
 
 
+def _read_state(spark: SparkSession, table_dir: str, like: DataFrame) -> DataFrame:
+    # Read under the known state schema, so a table that holds no bucket folder yet still has columns.
+    return spark.read.schema(like.schema).parquet(table_dir)
+
+
 def init_table(spark: SparkSession, start_table: str, changes_like: DataFrame, table_dir: str, key: str,
                values: Sequence[str], buckets: int) -> None:
     """Lay the starting snapshot out in bucket folders, unless an earlier run already did."""
@@ -105,7 +110,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir:
     if not _committed(spark, staging):
         changes = batch.withColumn(BUCKET, bucket_of(key, buckets))
         touched = changes.select(BUCKET).distinct()
-        current = spark.read.parquet(table_dir).join(touched, BUCKET, "left_semi").drop(BUCKET)
+        like = merge_changes(batch.limit(0).select(key, *values), batch.limit(0), key, values) \
+            .withColumn(BUCKET, F.lit(0))
+        current = _read_state(spark, table_dir, like).join(touched, BUCKET, "left_semi").drop(BUCKET)
         merged = merge_changes(current, changes, key, values).withColumn(BUCKET, bucket_of(key, buckets))
         _by_bucket(merged).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     _replace_buckets(spark.read.parquet(staging), table_dir)

@@ -107,3 +107,20 @@ def test_merge_reduced_feed_equals_replay_and_is_idempotent(spark):
     assert merged.columns == ["id", "a", "s", "flag"]
     assert _rows(merged) == _rows(lake.state_at(base, changes, "id", values))
     assert _rows(lake.merge_reduced(merged, reduced, "id", values)) == _rows(merged)
+
+
+def test_bucketed_table_starting_empty(spark):
+    import tempfile
+
+    from quarry.streaming import upsert
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    start = f"{root}/start"
+    spark.createDataFrame([], BASE).write.parquet(start)
+    _, changes = _feed(spark)
+    table = f"{root}/table"
+    values = ["a", "s", "flag"]
+    upsert.init_table(spark, start, changes.limit(0), table, "id", values, 4)
+    upsert.merge_batch(spark, changes, 0, table, "id", values, 4)
+    got = sorted(tuple(r) for r in upsert.read_table(spark, table, "id", values).collect())
+    assert got == [(1, 12, "x2", None), (2, 21, None, True), (4, 40, "new", False)]

@@ -84,3 +84,26 @@ def test_conform_reports_first_failure(spark):
     out = conform(df, [("bad_a", F.col("a") > 0), ("bad_b", F.col("b") > 0)]).collect()
     assert [(r.status, r.reason) for r in out] == [("accepted", None), ("rejected", "bad_a"), ("rejected", "bad_a"),
                                                     ("rejected", "bad_a")]
+
+
+def test_empty_inputs(spark):
+    from quarry.operators import lake
+    from quarry.operators.aggregates import summarize
+
+    empty = spark.createDataFrame([], "k string, n int")
+    some = spark.createDataFrame([("a", 1), (None, 2)], "k string, n int")
+    assert ranked_totals(empty, ["k"], "n").count() == 0
+    assert value_counts(empty, "k").count() == 0
+    assert [tuple(r) for r in summarize(empty, [F.sum("n"), F.count(F.lit(1)), F.max("n")]).collect()] == [
+        (None, 0, None)]
+    assert top_n_per_group(empty, ["k"], [F.col("n").desc()], 3).count() == 0
+    right = spark.createDataFrame([], "k string, m int")
+    assert join(some, right, "k").count() == 0
+    assert sorted(join(some, right, "k", "left").collect(), key=repr) == sorted(
+        [("a", 1, None), (None, 2, None)], key=repr)
+    assert join(some, right, "k", "anti").count() == 2
+    assert join(some, right, "k", "semi").count() == 0
+    base = spark.createDataFrame([(1, 10)], "id bigint, a int")
+    feed = spark.createDataFrame([], "seq bigint, id bigint, version int, op string, a int")
+    assert [tuple(r) for r in lake.state_at(base, feed, "id", ["a"]).collect()] == [(1, 10)]
+    assert lake.rollback_changes(base, feed, "id", ["a"], to_version=3).count() == 0
