@@ -203,3 +203,14 @@ def test_snappy_is_used_where_requested(spark):
         write(df, path, fmt, compression="snappy")
         data_files = [f for f in os.listdir(path) if f.startswith("part-")]
         assert data_files and all(f.endswith(end) for f in data_files), (fmt, data_files)
+
+
+def test_lake_copy_refuses_a_missing_format(spark, odd):
+    from quarry.plans.loans import lake_format, loans_to_lake_table
+
+    if format_available(spark, "delta"):
+        pytest.skip("a lake format is installed here")
+    assert lake_format(spark) == "parquet"
+    with pytest.raises(FormatUnavailable):
+        loans_to_lake_table(spark, odd, fmt="delta")
+    assert loans_to_lake_table(spark, odd).count() == spark.read.parquet(f"{odd}/loan_risks.parquet").count()
