@@ -93,9 +93,10 @@ def mean_decimal(total: Column, n: Column, scale: int = 2, precision: int = 10)
     move a value across a rounding boundary; NULL when ``n`` is 0 or NULL.
     """
     factor = 10 ** scale
-    units = F.signum(total).cast("bigint") * F.call_function(
-        "div", F.abs(total) * (2 * factor) + n, n * 2)
-    return F.when(n > 0, (units.cast(f"decimal(38,0)") / F.lit(factor)).cast(f"decimal({precision},{scale})"))
+    # Scaled in decimal(38,0) so that a very large sum cannot overflow 64-bit arithmetic before dividing.
+    scaled = F.abs(total).cast("decimal(38,0)") * F.lit(2 * factor).cast("decimal(38,0)") + n
+    units = F.signum(total).cast("bigint") * F.call_function("div", scaled, n * 2)
+    return F.when(n > 0, (units.cast("decimal(38,0)") / F.lit(factor)).cast(f"decimal({precision},{scale})"))
 
 
 def pivot(df: DataFrame, keys: Sequence[str], on: str, values: Sequence, labels: Sequence[str],

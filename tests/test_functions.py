@@ -93,3 +93,10 @@ def test_mean_decimal_rounds_half_away_from_zero_exactly(spark):
                                "s bigint, n bigint")
     got = [r[0] for r in df.select(mean_decimal(F.col("s"), F.col("n"))).collect()]
     assert got == [Decimal("1.01"), Decimal("-1.01"), Decimal("0.33"), Decimal("0.67"), None, None, Decimal("1.00")]
+
+
+def test_mean_decimal_survives_huge_sums(spark):
+    # 9e17 * 200 would overflow 64-bit arithmetic; the mean itself is small.
+    df = spark.createDataFrame([(9 * 10**17, 10**14)], "s bigint, n bigint")
+    got = df.select(mean_decimal(F.col("s"), F.col("n"), precision=20)).first()[0]
+    assert got == Decimal("9000.00")
