@@ -117,15 +117,17 @@ def pivot(df: DataFrame, keys: Sequence[str], on: str, values: Sequence, labels:
 
 
 def tie_breakers(df: DataFrame, keys: Sequence[str]) -> list[Column]:
-    """Extra sort keys for orderings whose ties may come in any order: the other columns, ascending.
+    """Extra sort keys for orderings whose ties may come in any order: the other columns, ascending, then a
+    row id.
 
     A global sort range-partitions on its keys and cannot split rows whose keys are equal, so a value held
     by a large share of the rows (one origin, one route's distance) would be sorted by one task. With the
-    remaining columns appended, equal keys are split over several partitions wherever the rows differ;
-    only identical rows stay together, which leaves the requested order intact. Map columns, which cannot
-    be ordered, are skipped.
+    remaining columns appended, equal keys are split over several partitions wherever the rows differ; the
+    final row id (stable for a given input split) also splits large groups of identical copies. Neither
+    changes the requested order. Map columns, which cannot be ordered, are skipped.
     """
     from pyspark.sql.types import MapType
 
-    return [F.col(f"`{f.name}`").asc() for f in df.schema.fields
-            if f.name not in keys and not isinstance(f.dataType, MapType)]
+    others = [F.col(f"`{f.name}`").asc() for f in df.schema.fields
+              if f.name not in keys and not isinstance(f.dataType, MapType)]
+    return [*others, F.monotonically_increasing_id().asc()]

@@ -42,8 +42,10 @@ BLOGS_BY_ID_DESCENDING_SQL = "SELECT * FROM blogs ORDER BY ID DESC"
 
 
 def blogs_by_id_descending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All blog rows, highest ID first (range-partitioned sort)."""
-    return read_blogs(spark, data_dir).orderBy(F.col("ID").desc())
+    """All blog rows, highest ID first (range-partitioned sort; many copies of one blog are still split
+    over several tasks by a row id)."""
+    blogs = read_blogs(spark, data_dir)
+    return blogs.orderBy(F.col("ID").desc(), F.monotonically_increasing_id())
 
 
 BLOG_CAMPAIGN_COUNTS_SQL = """

@@ -66,7 +66,7 @@ def long_distance_flights(spark: SparkSession, data_dir: str, min_distance: int
     create_view(read_delays(spark, data_dir), view)
     return spark.sql(
         f"SELECT distance, origin, destination FROM {view} WHERE distance > :d "
-        "ORDER BY distance DESC, origin, destination",
+        "ORDER BY distance DESC, origin, destination, monotonically_increasing_id()",
         args={"d": min_distance},
     )
 

@@ -64,6 +64,10 @@ def test_hot_key_sort_spreads_ties(spark):
     spread = df.repartitionByRange(8, "origin", "delay", *tie_breakers(df, ["origin", "delay"]))
     sizes = [r["n"] for r in spread.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()]
     assert len(sizes) > 1 and max(sizes) < 20000
+    copies = df.drop("id").repartition(4)  # 20000 identical rows
+    spread = copies.repartitionByRange(8, "origin", "delay", *tie_breakers(copies, ["origin", "delay"]))
+    sizes = [r["n"] for r in spread.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert len(sizes) > 1 and max(sizes) < 20000
 
 
 def test_only_needed_columns_are_read(spark, odd):
