@@ -66,3 +66,11 @@ def read_totals(spark: SparkSession, totals_root: str, batch_id: int | None) ->
     if batch_id is None:
         return spark.createDataFrame([], TOTALS_SCHEMA)
     return spark.read.schema(TOTALS_SCHEMA).parquet(version_path(totals_root, batch_id))
+
+
+def read_latest_totals(spark: SparkSession, totals_root: str) -> DataFrame:
+    """The running totals written by the most recent batch, found from the version folders (one small row
+    per route and version, so scanning them to pick the latest is cheap)."""
+    versions = spark.read.schema(f"{TOTALS_SCHEMA}, version BIGINT").parquet(totals_root)
+    latest = versions.agg(F.max("version").alias("version"))
+    return versions.join(latest, "version", "left_semi").select("origin", "destination", "flights", "total_delay")
