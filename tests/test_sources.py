@@ -68,6 +68,7 @@ def test_strict_csv_fails_on_any_bad_field(spark):
     rows = strict_summary_csv(spark, folder).collect()
     assert [tuple(r) for r in rows] == [("A", "B", 1), ("C", "D", None)]
     bad = _tmp()
+    # A made-up file whose last count is deliberately malformed.
     with open(os.path.join(bad, "bad.csv"), "w") as fh:
         fh.write("DEST_COUNTRY_NAME,ORIGIN_COUNTRY_NAME,count\nA,B,1\nC,D,many\n")
     with pytest.raises(Exception):
@@ -123,6 +124,7 @@ def _png(width, height, color_type):
 
 def test_images_decode_and_listing(spark):
     folder = _tmp()
+    # Made-up images; "cut.png" is deliberately truncated and "fake.jpg" is not an image at all.
     files = {"gray.png": _png(3, 2, 0), "rgb.png": _png(5, 4, 2), "rgba.png": _png(1, 7, 6),
              "cut.png": _png(8, 8, 2)[:40], "fake.jpg": b"not an image", "note.txt": b"made-up note"}
     for name, data in files.items():
