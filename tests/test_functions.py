@@ -50,6 +50,7 @@ def test_month_of_code(spark):
 
 
 def test_integer_text(spark):
+    # Made-up texts, several deliberately malformed (decimal point, thousands separator, full-width digits).
     values = [" 12 ", "+7", "-3", "1,205", "12.0", "NA", "", None, "2147483647", "2147483648", "-2147483648",
               "１２", "\t5"]
     assert _one(spark, values, "t string", parse_int_text("t")) == [

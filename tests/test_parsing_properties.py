@@ -1,4 +1,5 @@
-"""The text parsers against plain-Python versions of the same rules, on generated strings."""
+"""The text parsers against plain-Python versions of the same rules, on generated strings (made up for the
+test, many deliberately malformed)."""
 
 import datetime as dt
 import re
