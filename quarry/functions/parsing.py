@@ -1,6 +1,7 @@
 """Strict parsing of text columns into timestamps and integers, as native Spark expressions.
 
-Formats are matched exactly with a regular expression before the parts are assembled with
+Formats are matched exactly with a regular expression (anchored with ``\\z``: Java's ``$`` would also accept a
+trailing line break) before the parts are assembled with
 ``try_make_timestamp_ntz``: text that does not have the exact shape, or names no real date, gives NULL instead
 of failing the query (ANSI mode) or being read leniently. Results carry no time zone.
 """
@@ -23,7 +24,7 @@ def _num(c: Column, pos: int, length: int) -> Column:
 def parse_date(c: Column | str) -> Column:
     """``MM/dd/yyyy`` text to a midnight ``timestamp_ntz``; any other shape or an impossible date is NULL."""
     c = _col(c)
-    ok = c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$")
+    ok = c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z")
     ts = F.try_make_timestamp_ntz(_num(c, 7, 4), _num(c, 1, 2), _num(c, 4, 2), F.lit(0), F.lit(0), F.lit(0))
     return F.when(ok, ts)
 
@@ -33,7 +34,7 @@ def parse_date_time_12h(c: Column | str) -> Column:
     c = _col(c)
     hour12 = _num(c, 12, 2)
     hour = (hour12 % 12) + F.when(F.substring(c, 21, 2) == "PM", 12).otherwise(0)
-    ok = c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)$") & hour12.between(1, 12)
+    ok = c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)\z") & hour12.between(1, 12)
     ts = F.try_make_timestamp_ntz(_num(c, 7, 4), _num(c, 1, 2), _num(c, 4, 2), hour, _num(c, 15, 2), _num(c, 18, 2))
     return F.when(ok, ts)
 
@@ -45,7 +46,7 @@ def parse_date_code(c: Column | str, year: int) -> Column:
     parses in a leap year. Text is not trimmed.
     """
     c = _col(c)
-    ok = c.rlike(r"^[0-9]{8}$")
+    ok = c.rlike(r"^[0-9]{8}\z")
     ts = F.try_make_timestamp_ntz(F.lit(year), _num(c, 1, 2), _num(c, 3, 2), _num(c, 5, 2), _num(c, 7, 2), F.lit(0))
     return F.when(ok, ts)
 
@@ -57,7 +58,7 @@ def month_of_code(c: Column | str) -> Column:
 
 
 # Integer text: optional surrounding ASCII spaces, an optional sign, then ASCII digits.
-_INT_TEXT = r"^ *([+-]?[0-9]+) *$"
+_INT_TEXT = r"^ *([+-]?[0-9]+) *\z"
 
 
 def is_missing_text(c: Column | str) -> Column:

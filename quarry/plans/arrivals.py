@@ -50,7 +50,7 @@ def flights_text_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_checks(year: int = FLIGHT_YEAR):
     """Checks in order: a real date code of ``year``, three upper-case ASCII letters for both codes, and
     missing-or-valid integer text for delay and distance."""
-    code = r"^[A-Z]{3}$"
+    code = r"^[A-Z]{3}\z"
     return [
         ("bad_date", parse_date_code("date", year).isNotNull()),
         ("bad_origin", F.col("origin").rlike(code)),

@@ -101,3 +101,16 @@ def test_mean_decimal_survives_huge_sums(spark):
     df = spark.createDataFrame([(9 * 10**17, 10**14)], "s bigint, n bigint")
     got = df.select(mean_decimal(F.col("s"), F.col("n"), precision=20)).first()[0]
     assert got == Decimal("9000.00")
+
+
+def test_trailing_line_break_is_not_accepted(spark):
+    from quarry.plans.arrivals import arrival_checks
+    from quarry.operators.validation import conform
+
+    assert _one(spark, ["12\n", "12"], "t string", parse_int_text("t")) == [None, 12]
+    assert _one(spark, ["01011230\n"], "t string", parse_date_code("t", 2024)) == [None]
+    assert _one(spark, ["07/09/2021\n"], "t string", parse_date("t")) == [None]
+    assert _one(spark, ["01/01/2024 12:00:00 AM\n"], "t string", parse_date_time_12h("t")) == [None]
+    rows = spark.createDataFrame([("01011230", "SEA\n", "SFO", "1", "2")],
+                                 "date string, origin string, destination string, delay string, distance string")
+    assert conform(rows, arrival_checks()).first().reason == "bad_origin"

@@ -60,15 +60,14 @@ def python_12h(text):
 
 int_text = st.one_of(
     st.none(),
-    st.text(alphabet=" +-0123456789,.aN\t１", max_size=14),
+    st.text(alphabet=" +-0123456789,.aN\t\n１", max_size=14),
     st.integers(min_value=-(2**33), max_value=2**33).map(str),
     st.tuples(st.sampled_from(["", " ", "  "]), st.integers(-(2**31), 2**31 - 1), st.sampled_from(["", " "]))
       .map(lambda t: f"{t[0]}{t[1]}{t[2]}"),
 )
-digits = st.text(alphabet="0123456789", min_size=2, max_size=2)
 code_text = st.one_of(
     st.none(),
-    st.text(alphabet="0123456789 x", max_size=9),
+    st.text(alphabet="0123456789 x\n", max_size=9),
     st.tuples(st.integers(0, 13), st.integers(0, 32), st.integers(0, 25), st.integers(0, 61))
       .map(lambda t: "%02d%02d%02d%02d" % t),
 )
