@@ -54,7 +54,7 @@ def parse_date_code(c: Column | str, year: int) -> Column:
 def month_of_code(c: Column | str) -> Column:
     """Month number from the first two characters of a date code; NULL unless they are two ASCII digits."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{2}"), F.substring(c, 1, 2).cast("int"))
+    return F.when(c.rlike(r"^[0-9]{2}"), F.substring(c, 1, 2).try_cast("int"))
 
 
 # Integer text: optional surrounding ASCII spaces, an optional sign, then ASCII digits.
