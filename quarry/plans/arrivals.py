@@ -189,3 +189,24 @@ def arrival_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality report: arrived rows per status and rejection reason (accepted rows have a NULL reason)."""
     checked = validated(read_arrivals(spark, data_dir))
     return checked.groupBy("status", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+CARRIER_DELAY_TOTALS_SQL = f"""
+SELECT carrier, COUNT(*) AS flights, COUNT(d) AS flights_with_delay, CAST(SUM(d) AS BIGINT) AS total_delay,
+       AVG(d) AS avg_delay
+FROM (SELECT DISTINCT file_name, line_no, carrier, {_duck_int('delay')} AS d
+      FROM delay_arrivals WHERE ({_DUCK_REASON}) IS NULL AND carrier IS NOT NULL)
+GROUP BY carrier
+"""
+
+
+def carrier_delay_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier, among accepted arrivals that name one (files from July 2024 on): arrival lines (copies
+    of a line counted once), lines with a known delay, and their total and mean delay."""
+    ok = validated(read_arrivals(spark, data_dir)).where(
+        (F.col("status") == "accepted") & F.col("carrier").isNotNull())
+    lines = ok.select("file_name", "line_no", "carrier", parse_int_text("delay").alias("d")).dropDuplicates(
+        ["file_name", "line_no"])
+    return lines.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("flights"), F.count("d").alias("flights_with_delay"),
+        F.sum("d").cast("bigint").alias("total_delay"), F.avg("d").alias("avg_delay"))

@@ -75,6 +75,7 @@ EXTRA = [
     (loans.loan_state_history, loans.LOAN_STATE_HISTORY_SQL),
     (flights.delays_by_departure_hour, flights.DELAYS_BY_DEPARTURE_HOUR_SQL),
     (flights.route_on_time_rate_by_month, flights.ROUTE_ON_TIME_RATE_BY_MONTH_SQL),
+    (arrivals.carrier_delay_totals, arrivals.CARRIER_DELAY_TOTALS_SQL),
 ]
 
 
