@@ -210,3 +210,28 @@ def carrier_delay_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.groupBy("carrier").agg(
         F.count(F.lit(1)).alias("flights"), F.count("d").alias("flights_with_delay"),
         F.sum("d").cast("bigint").alias("total_delay"), F.avg("d").alias("avg_delay"))
+
+
+LATE_FILE_REPORT_SQL = f"""
+SELECT file_name, max(arrived) AS arrived, COUNT(*) AS lines,
+       max(CASE WHEN regexp_full_match(date, '[0-9]{{8}}') THEN try_strptime('2024' || date, '%Y%m%d%H%M') END)
+         AS newest_flight,
+       CAST(date_diff('day', CAST(max(CASE WHEN regexp_full_match(date, '[0-9]{{8}}')
+                                        THEN try_strptime('2024' || date, '%Y%m%d%H%M') END) AS DATE),
+                      CAST(max(arrived) AS DATE)) AS INTEGER) AS lag_days
+FROM delay_arrivals GROUP BY file_name
+"""
+
+LATE_FILE_REPORT_SQL = f"SELECT *, lag_days > 7 AS late FROM ({LATE_FILE_REPORT_SQL})"
+
+
+def late_file_report(spark: SparkSession, data_dir: str, year: int = FLIGHT_YEAR, late_after_days: int = 7) -> DataFrame:
+    """Pipeline monitoring: per arrival file, its arrival time, line count, the newest flight it carries
+    (from the valid date codes) and how many days after that flight the file arrived; ``late`` marks lags of
+    more than ``late_after_days`` days (NULL when the file has no valid date)."""
+    arrivals = read_arrivals(spark, data_dir)
+    per_file = arrivals.groupBy("file_name").agg(
+        F.max("arrived").alias("arrived"), F.count(F.lit(1)).alias("lines"),
+        F.max(parse_date_code("date", year)).alias("newest_flight"))
+    lag = F.datediff(F.to_date("arrived"), F.to_date("newest_flight"))
+    return per_file.withColumn("lag_days", lag).withColumn("late", F.col("lag_days") > late_after_days)

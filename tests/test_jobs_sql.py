@@ -76,6 +76,7 @@ EXTRA = [
     (flights.delays_by_departure_hour, flights.DELAYS_BY_DEPARTURE_HOUR_SQL),
     (flights.route_on_time_rate_by_month, flights.ROUTE_ON_TIME_RATE_BY_MONTH_SQL),
     (arrivals.carrier_delay_totals, arrivals.CARRIER_DELAY_TOTALS_SQL),
+    (arrivals.late_file_report, arrivals.LATE_FILE_REPORT_SQL),
 ]
 
 
