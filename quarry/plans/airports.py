@@ -158,3 +158,31 @@ def flights_with_unknown_airports(spark: SparkSession, data_dir: str) -> DataFra
     flights = read_delays(spark, data_dir)
     marked = flights.join(known_o, "origin", "left").join(known_d, "destination", "left")
     return marked.where(F.col("_o").isNull() | F.col("_d").isNull()).select(*flights.columns)
+
+
+AIRPORT_CITY_DELAYS_SQL = """
+SELECT a.City, a.State, a.Country, CAST(SUM(f.flights) AS BIGINT) AS flights,
+       CAST(SUM(f.flights_with_delay) AS BIGINT) AS flights_with_delay,
+       CAST(SUM(f.total_delay) AS DOUBLE) / NULLIF(SUM(f.flights_with_delay), 0) AS avg_delay
+FROM airport_codes a
+JOIN (SELECT origin, COUNT(*) AS flights, COUNT(delay) AS flights_with_delay, SUM(delay) AS total_delay
+      FROM departure_delays GROUP BY origin) f ON f.origin = a.IATA
+GROUP BY a.City, a.State, a.Country
+"""
+
+
+def airport_city_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures and mean delay per origin city (City, State, Country as listed). Flights are first reduced
+    to one row of counts and delay sum per origin code, then joined to the airport list and summed per city,
+    so the mean is weighted by flights, not a mean of airport means. A code listed twice under two spellings
+    counts for both rows."""
+    per_code = read_delays(spark, data_dir).groupBy("origin").agg(
+        F.count(F.lit(1)).alias("flights"), F.count("delay").alias("flights_with_delay"),
+        F.sum("delay").alias("total_delay"))
+    airports = read_airports(spark, data_dir).select("City", "State", "Country", F.col("IATA").alias("origin"))
+    per_city = per_code.join(airports, "origin").groupBy("City", "State", "Country").agg(
+        F.sum("flights").alias("flights"), F.sum("flights_with_delay").alias("flights_with_delay"),
+        F.sum("total_delay").alias("total_delay"))
+    return per_city.select("City", "State", "Country", "flights", "flights_with_delay",
+                           F.when(F.col("flights_with_delay") > 0,
+                                  F.col("total_delay") / F.col("flights_with_delay")).alias("avg_delay"))

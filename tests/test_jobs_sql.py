@@ -77,6 +77,7 @@ EXTRA = [
     (flights.route_on_time_rate_by_month, flights.ROUTE_ON_TIME_RATE_BY_MONTH_SQL),
     (arrivals.carrier_delay_totals, arrivals.CARRIER_DELAY_TOTALS_SQL),
     (arrivals.late_file_report, arrivals.LATE_FILE_REPORT_SQL),
+    (airports.airport_city_delays, airports.AIRPORT_CITY_DELAYS_SQL),
 ]
 
 
