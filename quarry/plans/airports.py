@@ -19,6 +19,7 @@ from quarry.sources.files import load_table
 
 
 def read_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport list (City, State, Country, IATA)."""
     return load_table(spark, data_dir, "airport_codes")
 
 

@@ -21,6 +21,7 @@ ARRIVAL_SCHEMA = (
 
 
 def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrived delay rows, all fields text as read from the files."""
     return load_table(spark, data_dir, "delay_arrivals")
 
 
@@ -160,6 +161,7 @@ SELECT date, delay, distance, origin, destination, substr(date, 1, 2) AS month F
 
 
 def with_month(df: DataFrame) -> DataFrame:
+    """Adds ``month``: the first two characters of the date code, the folder key of the flight table."""
     return df.withColumn("month", F.substring("date", 1, 2))
 
 

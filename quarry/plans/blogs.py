@@ -9,6 +9,7 @@ from quarry.sources.files import load_table
 
 
 def read_blogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blog rows with their campaign lists."""
     return load_table(spark, data_dir, "blogs")
 
 

@@ -24,6 +24,7 @@ FLIGHT_YEAR = 2024
 
 
 def read_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departure delays under the declared schema."""
     return load_table(spark, data_dir, "departure_delays", DELAY_SCHEMA)
 
 

@@ -21,10 +21,12 @@ VALUE_COLUMNS = ["funded_amnt", "paid_amnt", "addr_state", "closed"]
 
 
 def read_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loan snapshot (version 0)."""
     return load_table(spark, data_dir, "loan_risks")
 
 
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loan change feed, in any order (``seq`` orders it)."""
     return load_table(spark, data_dir, "loan_changes")
 
 

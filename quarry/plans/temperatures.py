@@ -13,6 +13,7 @@ READING_SCHEMA = "id BIGINT, celcius ARRAY<INT>"
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Celsius reading arrays by id."""
     return load_table(spark, data_dir, "temperature_readings")
 
 
@@ -101,6 +102,7 @@ FROM temperature_readings
 
 
 def with_array_summary(readings: DataFrame) -> DataFrame:
+    """Per array: distinct values, whether 38 occurs, least and greatest value and the sorted array."""
     return readings.select(
         "id",
         A.distinct_elements("celcius").alias("distinct_temps"),

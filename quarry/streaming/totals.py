@@ -35,6 +35,7 @@ def combine_totals(previous: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def version_path(root: str, batch_id: int) -> str:
+    """Folder of the running totals written by batch ``batch_id``."""
     return f"{root}/version={batch_id:010d}"
 
 

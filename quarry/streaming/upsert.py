@@ -29,6 +29,7 @@ BUCKET = "_bucket"
 
 
 def bucket_of(key: str, buckets: int) -> Column:
+    """Bucket number of a key: a stable hash modulo the bucket count."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
