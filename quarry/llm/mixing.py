@@ -92,7 +92,7 @@ def mix_sources(docs: DataFrame, repetition_limit: float = REPETITION_LIMIT, tar
     blocks = (sized.join(quotas, "_source").groupBy("_source", "rest", block.alias("_block"))
               .agg(F.sum(sized["tokens"]).alias("tokens")))
     before = F.sum("tokens").over(Window.partitionBy("_source").orderBy("_block")) - F.col("tokens")
-    last = (blocks.withColumn("before", before).where("before <= rest AND before + tokens > rest")
+    last = (blocks.withColumn("before", before).where("rest > 0 AND before <= rest AND before + tokens > rest")
             .select("_source", F.col("_block").alias("_last"), (F.col("rest") - F.col("before")).alias("left")))
     # documents of these blocks only, so that a window holds about one block
     dealt = sized.join(quotas.select("_source", "_blocks"), "_source").join(last, "_source").where(block == F.col("_last"))

@@ -1,8 +1,9 @@
 """Removal of lines that repeat an earlier line exactly or up to one character, with DataFrame operations only.
 
 Equal lines are found by their hashes. For the others each line would emit one variant per character left out, which is
-too much for a whole corpus. Lines within one edit agree in their first or in their last half, so only lines that share
-a half with another line go on. Two of them are one edit apart if
+too much for a whole corpus. Lines within one edit agree in their first or in their last half, and in all but one of any number of
+blocks. So only lines that share a half with another line go on, and of these the ones that share all but one of
+``BLOCKS`` blocks. Two of them are one edit apart if
 
 * both equal each other once the character at the same place is left out (one character replaced), or
 * one equals the other with a character left out (one character more or less).
@@ -21,6 +22,7 @@ from quarry.workspace import fresh_dir, table_path
 
 #: Shorter lines, such as brackets, numbers or single words, repeat rightly and stay.
 LEAST_CHARS = 20
+BLOCKS = 16
 #: A line's place in the corpus is one number: its document's id times this, plus its number in the document.
 LINES = 1_000_000_000
 
@@ -39,18 +41,26 @@ def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
             .select(place.cast("decimal(38,0)").alias("place"), F.col("col").alias("line")))
 
 
-def _halves(line: Column) -> list[Column]:
-    """Keys of which two lines within one edit share one: first and last half, as counted for the line's own length
-    and for one character less."""
-    size = F.length(line)
-    keys = []
+def _keys_without_block(line: Column, blocks: int) -> list[Column]:
+    """Keys of which two lines within one edit share at least one: the line without one of its blocks, for each block,
+    as cut for the line's own length and for one character less."""
+    size, keys = F.length(line), []
     for length in (size, size - 1):
-        half = F.floor(length / 2).cast("int")
-        keys.append(F.xxhash64(F.lit("first"), length, F.substring(line, F.lit(1), half)))
-        keys.append(F.xxhash64(F.lit("last"), length, F.substring(line, size - half + 1, half)))
+        for k in range(blocks):
+            begin = F.floor(length * k / blocks).cast("int")
+            end = F.floor(length * (k + 1) / blocks).cast("int")
+            keys.append(F.xxhash64(F.lit(k), length, F.substring(line, F.lit(1), begin),
+                                   F.substring(line, size - length + end + 1, length - end)))
     return keys
 
 
+def _sharing(keyed: DataFrame) -> DataFrame:
+    """Places (columns place and keys) of which another one has a key too."""
+    spread = keyed.select("place", F.explode(F.array_distinct("keys")).alias("key"))
+    shared = spread.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    return spread.join(shared, "key").select("place").distinct()
+
+
 def _near_earlier(lines: DataFrame) -> DataFrame:
     """Places of lines (columns place and line, all lines different) one edit away from an earlier one."""
     code = F.pmod(F.xxhash64("char", "at"), F.lit(1 << 40))
@@ -93,7 +103,7 @@ def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame
     """
     lines = _lines(docs, least_chars).select(
         "place", "line", F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key_2"))
-    halves = _halves(F.col("line"))
+    halves = _keys_without_block(F.col("line"), 2)
     distinct = _saved(
         lines.select("place", "key", "key_2", *(h.alias(f"half_{i}") for i, h in enumerate(halves)))
         .groupBy("key", "key_2").agg(F.min("place").alias("place"), F.count("*").alias("n"),
@@ -102,16 +112,16 @@ def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame
     repeated = distinct.where("n > 1").select("key", "key_2", F.col("place").alias("first"))
     copies = lines.select("place", "key", "key_2").join(repeated, ["key", "key_2"]).where("place > first")
 
-    halved = distinct.select("place", F.explode(F.array_distinct(F.array(*(f"half_{i}" for i in range(len(halves))))))
-                             .alias("half"))
-    shared = halved.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    close = _saved(halved.join(shared, "half").select("place").distinct(), "close-lines")
+    close = _saved(_sharing(distinct.select("place", F.array(*(f"half_{i}" for i in range(len(halves)))).alias("keys"))),
+                   "close-lines")
     # texts of these few lines, read where they stand first
     doc_id, line_no = F.floor(F.col("place") / LINES).cast("long"), F.pmod("place", F.lit(LINES)).cast("int")
     wanted = close.select("place", doc_id.alias("doc_id"), line_no.alias("line_no"))
     texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id")
              .select("place", F.get(F.split("text", "\n"), F.col("line_no")).alias("line")).dropDuplicates(["place"]))
-    near = _near_earlier(_saved(texts, "close-texts"))
+    texts = _saved(texts, "close-texts")
+    closer = _sharing(texts.select("place", F.array(*_keys_without_block(F.col("line"), BLOCKS)).alias("keys")))
+    near = _near_earlier(_saved(texts.join(closer, "place"), "closer-texts"))
     # a copy of a line that goes is a copy of an earlier line itself, so it is in the first part already
     return copies.select("place").union(near).distinct().select(doc_id.alias("doc_id"), line_no.alias("line_no"))
 
