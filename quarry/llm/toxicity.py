@@ -50,6 +50,18 @@ def word_inputs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return (words % np.uint64(WORD_ROWS)).astype(np.int64), codes, np.searchsorted(inside, starts), first
 
 
+def column_inputs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``word_inputs`` of a whole column, made from slices of it so that only the results are held."""
+    words, trigrams, starts, first = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [], [np.zeros(1, np.int64)]
+    for _, _, data, offsets in text_slices(texts):
+        some_words, some_trigrams, some_starts, some_first = word_inputs(data, offsets)
+        starts.append(some_starts + sum(map(len, trigrams)))
+        first.append(some_first[1:] + sum(map(len, words)))
+        words.append(some_words.astype(np.int32))
+        trigrams.append(some_trigrams.astype(np.int32))
+    return np.concatenate(words), np.concatenate(trigrams), np.concatenate(starts), np.concatenate(first)
+
+
 def window_places(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers of every window (-1 past the text's end) and the text that each window belongs to. Windows cover
     all words of a text and overlap; a text without words has none."""
@@ -151,18 +163,21 @@ class WindowNet:
         out["bias"] = by_gates.sum(1, keepdims=True)
         return out, (by_gates @ p["input"].transpose(0, 2, 1)).sum(0)
 
+    def window_logits(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Logits of all windows of some texts, and the text that each window belongs to."""
+        words, trigrams, starts, first = word_inputs(data, offsets)
+        if not len(words):
+            return np.zeros(0), np.zeros(0, np.int64)
+        inputs = self.gate_inputs(self.embed(words, trigrams, starts))
+        places, owners = window_places(first)
+        return np.concatenate([self.forward(inputs, places[b:b + 4096]) for b in range(0, len(places), 4096)]), owners
+
     def score_texts(self, column: pa.Array) -> np.ndarray:
         """Highest window logit of each text; minus infinity for texts without words."""
         out = np.full(len(column), -np.inf)
-        for i, j, data, offsets in text_slices(column, 1 << 18):
-            words, trigrams, starts, first = word_inputs(data, offsets)
-            if not len(words):
-                continue
-            inputs = self.gate_inputs(self.embed(words, trigrams, starts))
-            places, owners = window_places(first)
-            for begin in range(0, len(places), 4096):
-                part = slice(begin, begin + 4096)
-                np.maximum.at(out, i + owners[part], self.forward(inputs, places[part]))
+        for i, _, data, offsets in text_slices(column, 1 << 18):
+            logits, owners = self.window_logits(data, offsets)
+            np.maximum.at(out, i + owners, logits)
         return out
 
 
@@ -175,8 +190,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 3, epochs: int = EPOC
     separates them best gets the score ``THRESHOLD``."""
     net, draw = WindowNet(seed), np.random.default_rng(seed)
     fitted = np.arange(len(labels)) % 4 > 0
-    [(_, _, data, offsets)] = text_slices(texts, 1 << 62)
-    words, trigrams, starts, first = word_inputs(data, offsets)
+    words, trigrams, starts, first = column_inputs(texts)
     ends = np.append(starts[1:], len(trigrams))
     places, owners = window_places(first)
     of_class = [np.flatnonzero(fitted[owners] & (labels[owners] == c)) for c in (0, 1)]
@@ -189,8 +203,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 3, epochs: int = EPOC
         chosen = draw.permutation(np.flatnonzero(fitted[owners]))
         chosen = chosen[np.unique(owners[chosen], return_index=True)[1]]  # one window of each text, at random
         if epoch in (2, 5):
-            inputs = net.gate_inputs(net.embed(words, trigrams, starts))
-            logits = np.concatenate([net.forward(inputs, places[b:b + 4096]) for b in range(0, len(places), 4096)])
+            logits = np.concatenate([net.window_logits(d, o)[0] for _, _, d, o in text_slices(texts, 1 << 18)])
             order = np.lexsort((-logits, owners))
             tops = order[np.unique(owners[order], return_index=True)[1]]
         if epoch >= 2:
