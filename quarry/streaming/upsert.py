@@ -6,6 +6,10 @@ column), merges, stages the merged buckets under a folder named by the batch id,
 bucket folders (dynamic partition overwrite). Untouched buckets are never read or written, so the cost of a
 batch follows the size of the batch, not of the table.
 
+The bucket count is written beside the table once the starting snapshot is laid out. Later runs read it back, so
+it never changes during a table's life, and its presence tells that the table is complete. Staged batches have
+such a record too.
+
 Each row keeps the sequence number of the change that produced it (NULL for the starting snapshot) and whether
 that change was a delete (a tombstone). A change replaces a row only if its sequence number is higher, so the
 result does not depend on batch boundaries or on the order in which files are picked up. If a batch is
@@ -26,6 +30,8 @@ from quarry.operators.lake import with_columns_of
 from quarry.streaming.ingest import file_stream
 
 BUCKET = "_bucket"
+# Buckets of a new table. A bucket is the least that a batch rewrites; several tasks share a large one.
+BUCKETS = 32
 
 
 def bucket_of(key: str, buckets: int) -> Column:
@@ -58,18 +64,25 @@ def visible(state: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     return state.where(~F.col("_deleted")).select(key, *values)
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` completed (its success marker exists)."""
+def _recorded(spark: SparkSession, folder: str) -> int | None:
+    """The bucket count recorded for ``folder``; None until its contents are complete."""
     try:
-        spark.read.text(f"{folder}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
+        row = spark.read.schema("buckets int").parquet(f"{folder}_buckets").first()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return row["buckets"] if row else None
+
+
+def _record(spark: SparkSession, folder: str, buckets: int) -> None:
+    count = spark.range(1).select(F.lit(buckets).alias("buckets"))
+    count.write.mode("overwrite").parquet(f"{folder}_buckets")
 
 
 def _by_bucket(df: DataFrame) -> DataFrame:
-    # One writing task per bucket, so each bucket folder gets one file per write, not one per input task.
-    return df.repartition(BUCKET)
+    # Few files per bucket folder: small buckets share a task, a large one is split over several.
+    return df.hint("rebalance", BUCKET)
 
 
 def _replace_buckets(merged: DataFrame, table_dir: str) -> None:
@@ -77,38 +90,31 @@ def _replace_buckets(merged: DataFrame, table_dir: str) -> None:
      .parquet(table_dir))
 
 
-# Rows per bucket when the bucket count is derived from the snapshot (a few hundred megabytes of rows).
-ROWS_PER_BUCKET = 2_000_000
-
-
-def bucket_count(spark: SparkSession, start_table: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """Buckets for a table started from ``start_table``: enough to keep each near ``rows_per_bucket`` rows,
-    at least 8. Derived from the fixed snapshot, so every run and restart agrees. Parquet answers the count
-    from file footers."""
-    rows = spark.read.parquet(start_table).count()
-    return max(8, -(-rows // rows_per_bucket))
-
-
 def _read_state(spark: SparkSession, table_dir: str, like: DataFrame) -> DataFrame:
     # Read under the known state schema, so a table that holds no bucket folder yet still has columns.
     return spark.read.schema(like.schema).parquet(table_dir)
 
 
 def init_table(spark: SparkSession, start_table: str, changes_like: DataFrame, table_dir: str, key: str,
-               values: Sequence[str], buckets: int) -> None:
-    """Lay the starting snapshot out in bucket folders, unless an earlier run already did."""
-    if _committed(spark, table_dir):
-        return
+               values: Sequence[str], buckets: int = BUCKETS) -> int:
+    """Lay the starting snapshot out in bucket folders, unless an earlier run already did. Returns the table's
+    bucket count, which is ``buckets`` for a new table only."""
+    known = _recorded(spark, table_dir)
+    if known is not None:
+        return known
     snapshot = merge_changes(spark.read.parquet(start_table), changes_like.limit(0), key, values)
     _by_bucket(snapshot.withColumn(BUCKET, bucket_of(key, buckets))).write.mode("overwrite").partitionBy(BUCKET) \
         .parquet(table_dir)
+    _record(spark, table_dir, buckets)
+    return buckets
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str, key: str,
                 values: Sequence[str], buckets: int) -> None:
-    """Merge one micro-batch into the bucketed table (idempotent for a given batch id)."""
+    """Merge one micro-batch into the bucketed table (idempotent for a given batch id). ``buckets`` is what
+    ``init_table`` returned."""
     staging = f"{table_dir}_staging/batch={batch_id:010d}"
-    if not _committed(spark, staging):
+    if _recorded(spark, staging) is None:
         changes = batch.withColumn(BUCKET, bucket_of(key, buckets))
         touched = changes.select(BUCKET).distinct()
         like = merge_changes(batch.limit(0).select(key, *values), batch.limit(0), key, values) \
@@ -116,17 +122,17 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir:
         current = _read_state(spark, table_dir, like).join(touched, BUCKET, "left_semi").drop(BUCKET)
         merged = merge_changes(current, changes, key, values).withColumn(BUCKET, bucket_of(key, buckets))
         _by_bucket(merged).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+        _record(spark, staging, buckets)
     _replace_buckets(spark.read.parquet(staging), table_dir)
 
 
 def run_upsert_stream(spark: SparkSession, start_table: str, source_dir: str, schema: StructType,
                       table_dir: str, checkpoint_dir: str, key: str, values: Sequence[str],
-                      buckets: int | None = None, max_files_per_trigger: int | None = None) -> int | None:
+                      buckets: int = BUCKETS, max_files_per_trigger: int | None = None) -> int | None:
     """Merge every arrived change file not yet applied into the bucketed table at ``table_dir`` (started
-    from the Parquet snapshot ``start_table``), then stop. ``buckets`` defaults to ``bucket_count``. Returns
+    from the Parquet snapshot ``start_table``), then stop. ``buckets`` counts for a new table only. Returns
     the id of the last batch this run merged (None if nothing new arrived)."""
-    buckets = buckets or bucket_count(spark, start_table)
-    init_table(spark, start_table, spark.createDataFrame([], schema), table_dir, key, values, buckets)
+    buckets = init_table(spark, start_table, spark.createDataFrame([], schema), table_dir, key, values, buckets)
     last: list[int] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:

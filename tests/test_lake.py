@@ -1,8 +1,12 @@
 """Lake-table maintenance on small change feeds: update, delete, replay, rollback and stream merges."""
 
+import tempfile
+
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import lake
+from quarry.streaming import upsert
 from quarry.streaming.upsert import merge_changes, visible
 
 BASE = "id bigint, a int, s string"
@@ -93,6 +97,21 @@ def test_upsert_replaces_and_inserts(spark):
     assert _rows(lake.upsert(target, source, ["id"])) == [(1, 1, "a"), (2, 20, "B"), (3, 30, "C")]
 
 
+def test_upsert_refuses_repeated_keys(spark):
+    target = spark.createDataFrame([(1, 1, "a")], BASE)
+    source = spark.createDataFrame([(2, 20, "B"), (2, 21, "C")], BASE)
+    with pytest.raises(Exception, match="key repeated in the source of an upsert"):
+        lake.upsert(target, source, ["id"]).collect()
+
+
+def test_rolled_back_equals_the_earlier_version(spark):
+    base, changes = _feed(spark)
+    values = ["a", "s", "flag"]
+    for v in (0, 1, 2, 3):
+        assert _rows(lake.rolled_back(base, changes, "id", values, to_version=v)) == _rows(
+            lake.state_at(base, changes, "id", values, at_version=v))
+
+
 def test_append_evolving_fills_missing_columns(spark):
     a = spark.createDataFrame([(1, 2)], "x int, y int")
     b = spark.createDataFrame([(3, 4, "c")], "x int, y int, z string")
@@ -109,11 +128,26 @@ def test_merge_reduced_feed_equals_replay_and_is_idempotent(spark):
     assert _rows(lake.merge_reduced(merged, reduced, "id", values)) == _rows(merged)
 
 
-def test_bucketed_table_starting_empty(spark):
-    import tempfile
+def test_bucketed_table_keeps_its_bucket_count(spark):
+    """A later run with another bucket count, a grown snapshot and no success markers still merges into the table."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    base, changes = _feed(spark)
+    values = ["a", "s", "flag"]
+    table = f"{root}/table"
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        base.write.parquet(f"{root}/start")
+        assert upsert.init_table(spark, f"{root}/start", changes.limit(0), table, "id", values, 3) == 3
+        upsert.merge_batch(spark, changes.where("seq < 4"), 0, table, "id", values, 3)
+        spark.range(100, 200).selectExpr("id", "1 AS a", "'x' AS s").write.mode("append").parquet(f"{root}/start")
+        assert upsert.init_table(spark, f"{root}/start", changes.limit(0), table, "id", values, 5) == 3
+        upsert.merge_batch(spark, changes.where("seq >= 4"), 1, table, "id", values, 3)
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert _rows(upsert.read_table(spark, table, "id", values)) == _rows(lake.state_at(base, changes, "id", values))
 
-    from quarry.streaming import upsert
 
+def test_bucketed_table_starting_empty(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     start = f"{root}/start"
     spark.createDataFrame([], BASE).write.parquet(start)
