@@ -1,11 +1,10 @@
-"""Joins with an explicit, checked strategy.
+"""Joins by name of kind and, where needed, strategy.
 
-* ``broadcast``: the small side is copied whole to every task and the large side is never shuffled. Only
-  sides whose row count has been checked against a bound are broadcast; above it the join falls back to a
-  shuffle join, so a small table that grows cannot exhaust executor memory.
+* ``None``: Spark chooses by the sizes in bytes that it knows or measures. A side below
+  ``spark.sql.autoBroadcastJoinThreshold`` is copied to every task, and the large side is then never shuffled; a
+  small table that outgrows the threshold is shuffled instead.
 * ``merge``: both sides are shuffled and sorted on the key (sort-merge join), the strategy for two large
   tables. Adaptive execution still splits skewed key partitions.
-* ``None``: the optimizer chooses.
 
 NULL keys never match (equality on NULL is not true).
 """
@@ -15,10 +14,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Default bound on the rows of a side that may be broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
 
 _HOW = {
     "inner": "inner", "left": "left", "right": "right", "full": "full",
@@ -26,31 +21,10 @@ _HOW = {
 }
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows. Counts with ``limit(max_rows + 1)`` so that a large side
-    stops the count early instead of being scanned whole."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its checked size allows, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def join(left: DataFrame, right: DataFrame, on: str | Sequence[str] | Column, how: str = "inner",
-         strategy: str | None = None, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``left`` to ``right`` with ``how`` in inner, left, right, full, semi, anti.
-
-    ``strategy="broadcast"`` broadcasts ``right`` after checking its size (not for full or right joins, where
-    Spark cannot use it); ``strategy="merge"`` forces a sort-merge join.
-    """
-    kind = _HOW[how]
-    if strategy == "broadcast":
-        if kind in ("full", "right"):
-            raise ValueError("a broadcast join cannot keep unmatched rows of the broadcast side")
-        right = broadcast_if_small(right, max_broadcast_rows)
-    elif strategy == "merge":
-        right = right.hint("merge")
-    elif strategy is not None:
+         strategy: str | None = None) -> DataFrame:
+    """Join ``left`` to ``right`` with ``how`` in inner, left, right, full, semi, anti. ``strategy="merge"``
+    forces a sort-merge join."""
+    if strategy not in (None, "merge"):
         raise ValueError(f"unknown join strategy {strategy!r}")
-    return left.join(right, on, kind)
+    return left.join(right.hint("merge") if strategy else right, on, _HOW[how])

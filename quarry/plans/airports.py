@@ -1,9 +1,9 @@
 """Flights joined with the airport list: enrichment, departures per airport, set comparisons, a month grid
 and data-quality checks.
 
-The airport list is small and fixed, so it is broadcast after its size has been checked; the flight table,
-the large and skewed side (one origin can hold a large share of the rows), is then never shuffled for these
-joins. Where flights are only counted per airport, they are aggregated first (partially inside each task),
+The airport list is small, so Spark broadcasts it while its size in bytes stays below the session's threshold;
+the flight table, the large and skewed side (one origin can hold a large share of the rows), is then never
+shuffled for these joins. Where flights are only counted per airport, they are aggregated first (partially inside each task),
 so only one row per code reaches the join.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import month_of_code
-from quarry.operators.joins import broadcast_if_small, join
+from quarry.operators.joins import join
 from quarry.plans.flights import read_delays
 from quarry.sources.files import load_table
 
@@ -29,10 +29,10 @@ SELECT f.*, a.City, a.State FROM departure_delays f JOIN airport_codes a ON f.or
 
 
 def flights_with_origin_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flight paired with each airport row of its origin code (inner join, broadcast airports)."""
+    """Every flight paired with each airport row of its origin code (inner join)."""
     airports = read_airports(spark, data_dir).select(F.col("IATA").alias("origin"), "City", "State")
     flights = read_delays(spark, data_dir)
-    return join(flights, airports, "origin", "inner", strategy="broadcast").select(*flights.columns, "City", "State")
+    return join(flights, airports, "origin").select(*flights.columns, "City", "State")
 
 
 FLIGHTS_WITH_BOTH_CITIES_SQL = """
@@ -44,9 +44,8 @@ LEFT JOIN airport_codes d ON f.destination = d.IATA
 
 
 def flights_with_both_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flight with the cities of its origin and destination, keeping flights without a match. The
-    airport list is checked for size once and broadcast to both joins; flights are not shuffled."""
-    airports = broadcast_if_small(read_airports(spark, data_dir).select("IATA", "City"))
+    """Every flight with the cities of its origin and destination, keeping flights without a match."""
+    airports = read_airports(spark, data_dir).select("IATA", "City")
     origins = airports.select(F.col("IATA").alias("origin"), F.col("City").alias("origin_city"))
     dests = airports.select(F.col("IATA").alias("destination"), F.col("City").alias("destination_city"))
     flights = read_delays(spark, data_dir)
@@ -150,10 +149,9 @@ WHERE f.origin IS NULL OR f.destination IS NULL
 
 
 def flights_with_unknown_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flights whose origin or destination is not a listed code (NULL counts as unknown). The distinct code
-    list is broadcast and marked on both ends; flights are not shuffled."""
-    codes = broadcast_if_small(read_airports(spark, data_dir).select("IATA").where(F.col("IATA").isNotNull())
-                               .distinct())
+    """Flights whose origin or destination is not a listed code (NULL counts as unknown). The distinct codes are
+    marked on both ends."""
+    codes = read_airports(spark, data_dir).select("IATA").where(F.col("IATA").isNotNull()).distinct()
     known_o = codes.select(F.col("IATA").alias("origin"), F.lit(True).alias("_o"))
     known_d = codes.select(F.col("IATA").alias("destination"), F.lit(True).alias("_d"))
     flights = read_delays(spark, data_dir)

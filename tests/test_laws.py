@@ -12,9 +12,9 @@ def test_join_strategies_agree(spark, odd):
     flights_df = flights.read_delays(spark, odd)
     airports = load_table(spark, odd, "airport_codes").select(F.col("IATA").alias("origin"), "City")
     results = [sorted(spark_rows(join(flights_df, airports, "origin", how, strategy=s)), key=repr)
-               for how in ("inner", "left", "semi", "anti") for s in (None, "broadcast", "merge")]
-    for i in range(0, len(results), 3):
-        assert results[i] == results[i + 1] == results[i + 2]
+               for how in ("inner", "left", "semi", "anti") for s in (None, "merge")]
+    for i in range(0, len(results), 2):
+        assert results[i] == results[i + 1]
 
 
 def test_mean_from_partials_equals_direct_mean(spark, odd):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import (count_distinct, distinct_values, group_mean, merge_means, partial_sums,
                                          pivot, ranked_totals, top_k, value_counts)
-from quarry.operators.joins import broadcast_if_small, fits_broadcast, join
+from quarry.operators.joins import join
 from quarry.operators.ranking import top_n_per_group
 from quarry.operators.validation import conform
 from tests.helpers import plan_text
@@ -59,18 +59,11 @@ def test_pivot_names_and_empty_cells(spark):
 def test_join_strategies_show_in_plan(spark):
     big = spark.range(10000).select((F.col("id") % 100).alias("k"), "id")
     small = spark.range(100).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
-    assert "BroadcastHashJoin" in plan_text(join(big, small, "k", strategy="broadcast"))
+    assert "BroadcastHashJoin" in plan_text(join(big, small, "k"))
     assert "SortMergeJoin" in plan_text(join(big, small, "k", strategy="merge"))
     assert join(big, small, "k", "anti").count() == 0
     with pytest.raises(ValueError):
-        join(big, small, "k", "full", strategy="broadcast")
-
-
-def test_broadcast_only_below_the_bound(spark):
-    small = spark.range(10)
-    assert fits_broadcast(small, 10) and not fits_broadcast(small, 9)
-    assert broadcast_if_small(small, 5) is small
-    assert "broadcast" in plan_text(broadcast_if_small(small, 10), "extended").lower()
+        join(big, small, "k", strategy="hash")
 
 
 def test_null_keys_never_match(spark):
