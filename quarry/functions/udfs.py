@@ -57,6 +57,16 @@ def vectorized_cube():
     return cube
 
 
+def composed(c: Column | str) -> Column:
+    """Text with its accents in composed form (NFC), through an Arrow-batched function; NULL stays NULL."""
+
+    @F.pandas_udf(T.StringType())
+    def compose(s: pd.Series) -> pd.Series:
+        return s.str.normalize("NFC")
+
+    return compose(c)
+
+
 def row_cube(null_safe: bool = True):
     """Row-at-a-time cube as a UDF column function (bigint in, bigint out)."""
     return F.udf(cube_function(null_safe), T.LongType())

@@ -3,7 +3,7 @@ across batches, and month-partitioned rewrites of the flight table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import is_int_text, is_missing_text, parse_date_code, parse_int_text
@@ -99,7 +99,7 @@ def validate_to_tables(spark: SparkSession, arrivals: DataFrame, root: str) -> D
         parse_int_text("delay").alias("delay_int"), parse_int_text("distance").alias("distance_int"),
         "reason", "status")
     write(checked, root, "parquet", partition_by=["status"])
-    return read(spark, root, "parquet")
+    return read(spark, root, "parquet", schema=checked.schema)  # without rows there is no file to take it from
 
 
 def flight_table(written: DataFrame) -> DataFrame:
@@ -214,8 +214,38 @@ def carrier_delay_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("d").cast("bigint").alias("total_delay"), F.avg("d").alias("avg_delay"))
 
 
+CARRIER_ON_TIME_RANKING_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT file_name, line_no, carrier, CAST(substr(date, 1, 2) AS INTEGER) AS month, {_duck_int('delay')} AS d
+  FROM delay_arrivals WHERE ({_DUCK_REASON}) IS NULL AND carrier <> '' AND delay <> ''
+), months AS (
+  SELECT month, carrier, COUNT(*) AS flights, COUNT(*) FILTER (WHERE d <= 10) AS on_time_flights
+  FROM lines GROUP BY month, carrier
+)
+SELECT month, m.carrier, carrier_name, flights, on_time_flights, on_time_flights / flights AS on_time_share,
+       CAST(dense_rank() OVER (PARTITION BY month ORDER BY on_time_flights / flights DESC) AS INTEGER) AS rank
+FROM months m LEFT JOIN carrier_codes c ON m.carrier = c.carrier
+"""
+
+
+def carrier_on_time_ranking(spark: SparkSession, data_dir: str, tolerance: int = 10) -> DataFrame:
+    """Monthly league table: the share of each carrier's accepted flights that were at most ``tolerance`` minutes
+    late, and its dense rank in the month. Copies of a line count once; lines without carrier or delay don't count.
+    Ranks and names are added to one row per month and carrier."""
+    ok = validated(read_arrivals(spark, data_dir)).where(
+        (F.col("status") == "accepted") & (F.col("carrier") != "") & (F.col("delay") != ""))
+    lines = ok.select("file_name", "line_no", "carrier", F.substring("date", 1, 2).cast("int").alias("month"),
+                      parse_int_text("delay").alias("minutes")).dropDuplicates(["file_name", "line_no"])
+    months = lines.groupBy("month", "carrier").agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(F.col("minutes") <= tolerance).alias("on_time_flights"))
+    shares = months.withColumn("on_time_share", F.col("on_time_flights") / F.col("flights"))
+    rank = F.dense_rank().over(Window.partitionBy("month").orderBy(F.desc("on_time_share")))
+    return shares.withColumn("rank", rank).join(load_table(spark, data_dir, "carrier_codes"), "carrier", "left").select(
+        "month", "carrier", "carrier_name", "flights", "on_time_flights", "on_time_share", "rank")
+
+
 LATE_FILE_REPORT_SQL = f"""
-SELECT file_name, max(arrived) AS arrived, COUNT(*) AS lines,
+SELECT file_name, max(arrived) AS arrived, COUNT(DISTINCT line_no) AS lines,
        max(CASE WHEN regexp_full_match(date, '[0-9]{{8}}') THEN try_strptime('2024' || date, '%Y%m%d%H%M') END)
          AS newest_flight,
        CAST(date_diff('day', CAST(max(CASE WHEN regexp_full_match(date, '[0-9]{{8}}')
@@ -228,12 +258,13 @@ LATE_FILE_REPORT_SQL = f"SELECT *, lag_days > 7 AS late FROM ({LATE_FILE_REPORT_
 
 
 def late_file_report(spark: SparkSession, data_dir: str, year: int = FLIGHT_YEAR, late_after_days: int = 7) -> DataFrame:
-    """Pipeline monitoring: per arrival file, its arrival time, line count, the newest flight it carries
-    (from the valid date codes) and how many days after that flight the file arrived; ``late`` marks lags of
-    more than ``late_after_days`` days (NULL when the file has no valid date)."""
-    arrivals = read_arrivals(spark, data_dir)
-    per_file = arrivals.groupBy("file_name").agg(
-        F.max("arrived").alias("arrived"), F.count(F.lit(1)).alias("lines"),
-        F.max(parse_date_code("date", year)).alias("newest_flight"))
+    """Pipeline monitoring: per arrival file, its arrival time, line count (copies of a line count once), the
+    newest flight it carries (from the valid date codes) and how many days after that flight the file arrived;
+    ``late`` marks lags of more than ``late_after_days`` days (NULL when the file has no valid date)."""
+    lines = read_arrivals(spark, data_dir).groupBy("file_name", "line_no").agg(
+        F.max("arrived").alias("arrived"), F.max(parse_date_code("date", year)).alias("newest_flight"))
+    per_file = lines.groupBy("file_name").agg(
+        F.max("arrived").alias("arrived"), F.count("line_no").alias("lines"),
+        F.max("newest_flight").alias("newest_flight"))
     lag = F.datediff(F.to_date("arrived"), F.to_date("newest_flight"))
     return per_file.withColumn("lag_days", lag).withColumn("late", F.col("lag_days") > late_after_days)

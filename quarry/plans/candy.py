@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.aggregates import observed_row_count, ranked_totals
+from quarry.operators.aggregates import ranked_totals
 from quarry.sources.files import load_table, read_csv
 
 # Reference SQL: total per (State, Color), largest first.
@@ -36,16 +36,13 @@ def totals_by_state_color(counts: DataFrame) -> DataFrame:
     return ranked_totals(counts.select("State", "Color", "Count"), ["State", "Color"], "Count", "Total")
 
 
-def candy_totals_with_row_count(spark: SparkSession, counts_csv: str) -> tuple[DataFrame, Observation]:
-    """Flagship ranked aggregate over CSV files of counts (header, inferred types), with an observation that
-    reports the number of result rows once the result has been computed (no second job):
-    ``df.collect(); obs.get["rows"]``."""
-    return observed_row_count(totals_by_state_color(read_counts_csv(spark, counts_csv)), "rows")
+def candy_totals_by_state_color(spark: SparkSession, counts_csv: str, report: Observation | None = None) -> DataFrame:
+    """Total candy count per state and colour, largest first, from CSV files of counts (header, inferred types).
 
-
-def candy_totals_by_state_color(spark: SparkSession, counts_csv: str) -> DataFrame:
-    """Total candy count per state and colour, largest first, from CSV files of counts (the flagship)."""
-    return candy_totals_with_row_count(spark, counts_csv)[0]
+    ``report`` receives the number of result rows when the result is computed, without a second job: after
+    ``df.collect()`` it is ``report.get["rows"]``."""
+    totals = totals_by_state_color(read_counts_csv(spark, counts_csv))
+    return totals.observe(report or Observation("candy_totals"), F.count(F.lit(1)).alias("rows"))
 
 
 def candy_totals_for_state(spark: SparkSession, data_dir: str, state: str = "CA") -> DataFrame:

@@ -204,6 +204,25 @@ def fire_calls_by_year_and_type(spark: SparkSession, data_dir: str) -> DataFrame
             .groupBy("year", "CallType").agg(F.count(F.lit(1)).alias("dispatches")))
 
 
+FIRE_CALL_FIRST_RESPONSE_SQL = """
+SELECT CallNumber, COUNT(*) AS dispatches, COUNT(DISTINCT UnitID) AS units, MIN(Delay) AS first_response,
+       MIN(Delay) > 5 AS long_wait
+FROM (SELECT DISTINCT CallNumber, RowID, UnitSequenceInCallDispatch, UnitID, Delay FROM fire_calls)
+GROUP BY CallNumber
+"""
+
+
+def fire_call_first_response(spark: SparkSession, data_dir: str, long_minutes: float = 5) -> DataFrame:
+    """One row per call: dispatches, distinct units, minutes until the first unit responded, and whether that took
+    more than ``long_minutes``. Copies of a dispatch (same RowID and sequence number) count once."""
+    dispatches = read_fire_calls(spark, data_dir).groupBy("RowID", "UnitSequenceInCallDispatch").agg(
+        F.min("CallNumber").alias("CallNumber"), F.min("UnitID").alias("UnitID"), F.min("Delay").alias("Delay"))
+    calls = dispatches.groupBy("CallNumber").agg(
+        F.count(F.lit(1)).alias("dispatches"), F.count_distinct("UnitID").alias("units"),
+        F.min("Delay").alias("first_response"))
+    return calls.withColumn("long_wait", F.col("first_response") > long_minutes)
+
+
 def fire_response_by_neighborhood(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Per neighbourhood and call year: dispatch rows, mean response delay and an approximate 90th
     percentile from a mergeable sketch (bounded memory however many dispatches a group holds)."""

@@ -3,11 +3,11 @@ status labels and a month pivot."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.labels import delay_bands, on_time_status
-from quarry.functions.parsing import month_of_code, parse_date_code
+from quarry.functions.parsing import month_of_code, parse_date_code, parse_int_text
 from quarry.operators.aggregates import mean_decimal, pivot, tie_breakers
 from quarry.operators.ranking import top_n_per_group
 from quarry.sources.catalog import create_table_as, create_view, use_database
@@ -38,6 +38,18 @@ def flight_delays_load(spark: SparkSession, delays_csv: str, year: int = FLIGHT_
     return flights
 
 
+def departure_delays_untyped_csv(spark: SparkSession, delays_csv: str, null_value: str = r"\N",
+                                 view: str = "departureDelays") -> DataFrame:
+    """Read delay CSV files with a header and every column as text, turn delay and distance into integers once, and
+    register the typed rows as session view ``view``. ``null_value`` is how the files write a missing value, which
+    keeps it apart from empty text."""
+    text = read_csv(spark, delays_csv, header=True, null_value=null_value)
+    flights = text.select("date", parse_int_text("delay").alias("delay"), parse_int_text("distance").alias("distance"),
+                          "origin", "destination")
+    create_view(flights, view)
+    return flights
+
+
 # DuckDB form of the date code: eight digits, a real 2024 date and a time up to 23:59.
 _DUCK_FLIGHTDATE = (
     "CASE WHEN regexp_full_match(date, '[0-9]{8}') THEN "
@@ -61,7 +73,7 @@ def long_distance_flights_frame(flights: DataFrame, min_distance: int = 1000) ->
 
 
 def long_distance_flights(spark: SparkSession, data_dir: str, min_distance: int = 1000,
-                          view: str = "us_delay_flights_tbl") -> DataFrame:
+                          view: str = "flight_distances_vw") -> DataFrame:
     """Flights longer than ``min_distance`` miles, longest first, as SQL over a session view of the delays;
     gives the same rows in the same order as ``long_distance_flights_frame``."""
     create_view(read_delays(spark, data_dir), view)
@@ -154,7 +166,8 @@ def route_totals(flights: DataFrame, origins=LISTED_ORIGINS) -> DataFrame:
 def route_delay_totals(spark: SparkSession, data_dir: str, database: str = "learn_spark_db",
                        table: str = "departurewindow") -> DataFrame:
     """Route totals for the listed origins, materialised with CREATE TABLE ... AS SELECT over a session view
-    of the delays (replacing an earlier table) and read back."""
+    of the delays (replacing an earlier table) and read back. The result reads that table, so it can't be used
+    any more once the job has run again under the same table name."""
     name = f"{use_database(spark, database)}.{table}"
     create_view(read_delays(spark, data_dir), "departure_delays_vw")
     args = {f"o{i}": o for i, o in enumerate(LISTED_ORIGINS)}
@@ -235,10 +248,10 @@ def route_delay_percentiles(spark: SparkSession, data_dir: str, accuracy: int =
     flights = read_delays(spark, data_dir)
     per_route = flights.groupBy("origin", "destination").agg(
         F.count(F.lit(1)).alias("flights"),
-        F.count("delay").alias("delayed_rows"),
+        F.count("delay").alias("flights_with_delay"),
         F.percentile_approx("delay", [0.5, 0.9], accuracy).alias("_q"),  # one sketch serves both
     )
-    return per_route.select("origin", "destination", "flights", "delayed_rows",
+    return per_route.select("origin", "destination", "flights", "flights_with_delay",
                             F.col("_q")[0].alias("median_delay"), F.col("_q")[1].alias("p90_delay"))
 
 
@@ -260,6 +273,31 @@ def delays_by_departure_hour(spark: SparkSession, data_dir: str, late_after: int
         F.count(F.when(F.col("delay") > late_after, True)).alias(f"delayed_over_{late_after}"))
 
 
+ORIGIN_DELAY_ROLLING_WEEK_SQL = f"""
+WITH days AS (
+  SELECT origin, CAST({_DUCK_FLIGHTDATE} AS DATE) AS day, COUNT(*) AS flights, SUM(delay) AS total
+  FROM departure_delays WHERE delay IS NOT NULL AND {_DUCK_FLIGHTDATE} IS NOT NULL GROUP BY 1, 2
+)
+SELECT origin, day, flights, total / flights AS mean_delay, CAST(SUM(flights) OVER week AS BIGINT) AS week_flights,
+       SUM(total) OVER week / SUM(flights) OVER week AS week_mean_delay
+FROM days WINDOW week AS (PARTITION BY origin ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+
+def origin_delay_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights and mean delay per origin and day, beside those of the seven calendar days that end with it, each
+    flight weighing the same. Flights without a delay or a real date are left out. The window goes over one row per
+    day, so a busy origin is no larger there."""
+    flights = read_delays(spark, data_dir).where(F.col("delay").isNotNull())
+    days = (flights.select("origin", F.to_date(parse_date_code("date", FLIGHT_YEAR)).alias("day"), "delay")
+            .where(F.col("day").isNotNull()).groupBy("origin", "day")
+            .agg(F.count(F.lit(1)).alias("flights"), F.sum("delay").alias("total")))
+    week = Window.partitionBy("origin").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
+    sums = days.withColumns({"week_flights": F.sum("flights").over(week), "week_total": F.sum("total").over(week)})
+    return sums.select("origin", "day", "flights", (F.col("total") / F.col("flights")).alias("mean_delay"),
+                       "week_flights", (F.col("week_total") / F.col("week_flights")).alias("week_mean_delay"))
+
+
 ROUTE_ON_TIME_RATE_BY_MONTH_SQL = f"""
 SELECT origin, destination, {_DUCK_MONTH} AS month, COUNT(delay) AS flights_with_delay,
        COUNT(*) FILTER (WHERE delay <= 10) AS on_time,

@@ -7,7 +7,7 @@ result to a new folder and reads it back, never overwriting its own input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import lake
@@ -158,21 +158,68 @@ def loans_rollback_changes(spark: SparkSession, data_dir: str, version: int = 6)
                                  VALUE_COLUMNS, to_version=version)
 
 
-def apply_rollback(latest: DataFrame, rollback: DataFrame, key: str = "loan_id") -> DataFrame:
-    """Apply rollback rows to a table: deletes remove, inserts and updates replace the whole row."""
-    values = [c for c in latest.columns if c != key]
-    kept = latest.join(rollback.select(key), key, "left_anti")
-    return kept.unionByName(rollback.where(F.col("action") != "delete").select(key, *values))
-
-
 LOANS_ROLLBACK_APPLIED_SQL = LOANS_AS_OF_VERSION_SQL
 
 
 def loans_rollback_applied(spark: SparkSession, data_dir: str, version: int = 6) -> DataFrame:
     """The latest loan table with its rollback rows to ``version`` applied; equals the table as of
     ``version``, which makes it a check of the rollback."""
-    latest = loans_state_at(spark, data_dir, None)
-    return apply_rollback(latest, loans_rollback_changes(spark, data_dir, version))
+    return lake.rolled_back(read_loans(spark, data_dir), read_changes(spark, data_dir), "loan_id", VALUE_COLUMNS,
+                            to_version=version)
+
+
+LOAN_BOOK_BY_VERSION_SQL = """
+WITH feed AS (
+  SELECT loan_id, 0 AS version, 0 AS prio, NULL::BIGINT AS seq, 'upsert' AS op, funded_amnt, paid_amnt, addr_state
+  FROM loan_risks
+  UNION ALL SELECT loan_id, version, 1, seq, op, funded_amnt, paid_amnt, addr_state FROM loan_changes
+), versions AS (SELECT 0 AS upto UNION SELECT version FROM loan_changes),
+ranked AS (
+  SELECT upto, f.*, row_number() OVER (PARTITION BY upto, loan_id ORDER BY prio DESC, seq DESC NULLS LAST) AS rn
+  FROM versions JOIN feed f ON f.prio = 0 OR f.version <= upto
+)
+SELECT upto AS version, addr_state, COUNT(*) AS loans, CAST(SUM(funded_amnt) AS BIGINT) AS funded_amnt,
+       SUM(paid_amnt) AS paid_amnt
+FROM ranked WHERE rn = 1 AND op <> 'delete' GROUP BY upto, addr_state
+"""
+
+
+def loan_book_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans, funded and paid amounts per state at every version of the loan table, version 0 being the snapshot.
+
+    Each loan's row at the end of a version adds to its state from then on, and the row that it replaces is taken
+    away again. These movements are summed per version and state first, so the running totals go over a few rows
+    per state only, however large the loan table is. Amounts are summed as exact decimals, so that what is taken
+    away leaves no rounding error."""
+    money = "decimal(20,2)"
+    row = F.struct("op", "funded_amnt", F.col("paid_amnt").cast(money).alias("paid_amnt"), "addr_state")
+    start = read_loans(spark, data_dir).withColumn("op", F.lit("upsert")).select(
+        "loan_id", F.lit(0).alias("version"), F.struct(F.lit(0).alias("prio"), F.lit(None).cast("bigint").alias("seq"),
+                                                       row.alias("row")).alias("w"))
+    feed = read_changes(spark, data_dir).select(
+        "loan_id", "version", F.struct(F.lit(1).alias("prio"), F.col("seq").cast("bigint").alias("seq"),
+                                       row.alias("row")).alias("w"))
+    standing = start.unionByName(feed).groupBy("loan_id", "version").agg(F.max("w").alias("w"))
+    before = F.lag("w.row").over(Window.partitionBy("loan_id").orderBy("version"))
+    moves = standing.withColumn("before", before).select("version", F.explode(F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("w.row").alias("row")),
+        F.struct(F.lit(-1).alias("sign"), F.col("before").alias("row")))).alias("m")).where("m.row.op <> 'delete'")
+    moves = moves.select("version", "m.sign", "m.row.*")
+    deltas = moves.groupBy("version", "addr_state").agg(
+        F.sum("sign").alias("loans"),
+        *(F.sum(F.when(F.col(c).isNotNull(), F.col("sign"))).alias(f"{c}_known") for c in ("funded_amnt", "paid_amnt")),
+        *(F.sum(F.col("sign") * F.col(c)).alias(c) for c in ("funded_amnt", "paid_amnt")))
+    so_far = Window.partitionBy("addr_state").orderBy("version")
+    totals = deltas.select("addr_state", "version", F.lead("version").over(so_far).alias("until"),
+                           *(F.sum(c).over(so_far).alias(c) for c in deltas.columns[2:]))
+    # a state's totals hold until its next movement, so they also count for the versions between
+    versions = read_changes(spark, data_dir).agg(F.array_union(F.array(F.lit(0)), F.collect_set("version"))).scalar()
+    held = totals.where("loans > 0").withColumn("versions", versions).withColumn("at", F.explode(F.filter(
+        "versions", lambda v: (v >= F.col("version")) & (F.col("until").isNull() | (v < F.col("until"))))))
+    return held.select(
+        F.col("at").alias("version"), "addr_state", "loans",
+        F.when(F.col("funded_amnt_known") > 0, F.col("funded_amnt")).cast("bigint").alias("funded_amnt"),
+        F.when(F.col("paid_amnt_known") > 0, F.col("paid_amnt")).cast("double").alias("paid_amnt"))
 
 
 LOAN_STATE_HISTORY_SQL = """

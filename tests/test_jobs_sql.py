@@ -3,7 +3,7 @@ copy with NULLs, repeated rows and repeated keys."""
 
 import pytest
 
-from quarry.plans import airports, arrivals, blogs, candy, fire_calls, flights, loans, temperatures
+from quarry.plans import airports, arrivals, blogs, candy, fire_calls, flights, formats, loans, temperatures
 from tests.helpers import assert_same_rows
 
 JOBS = [
@@ -78,6 +78,11 @@ EXTRA = [
     (arrivals.carrier_delay_totals, arrivals.CARRIER_DELAY_TOTALS_SQL),
     (arrivals.late_file_report, arrivals.LATE_FILE_REPORT_SQL),
     (airports.airport_city_delays, airports.AIRPORT_CITY_DELAYS_SQL),
+    (arrivals.carrier_on_time_ranking, arrivals.CARRIER_ON_TIME_RANKING_SQL),
+    (formats.destination_country_share, formats.DESTINATION_COUNTRY_SHARE_SQL),
+    (fire_calls.fire_call_first_response, fire_calls.FIRE_CALL_FIRST_RESPONSE_SQL),
+    (flights.origin_delay_rolling_week, flights.ORIGIN_DELAY_ROLLING_WEEK_SQL),
+    (loans.loan_book_by_version, loans.LOAN_BOOK_BY_VERSION_SQL),
 ]
 
 
@@ -101,7 +106,7 @@ def test_route_percentiles_against_exact_ranks(spark, odd):
     for origin, destination, n, delays in rows:
         delays = delays or []
         r = got[(origin, destination)]
-        assert r.flights == n and r.delayed_rows == len(delays)
+        assert r.flights == n and r.flights_with_delay == len(delays)
         for q, value in ((0.5, r.median_delay), (0.9, r.p90_delay)):
             if not delays:
                 assert value is None
