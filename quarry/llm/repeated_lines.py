@@ -8,8 +8,9 @@ blocks. So only lines that share a half with another line go on, and of these th
 * both equal each other once the character at the same place is left out (one character replaced), or
 * one equals the other with a character left out (one character more or less).
 
-Variants are hashed by running sums over a line's characters, so that a line of n characters costs n steps. Lines that
-share a variant meet its earliest line only; the edit distance is verified on the texts.
+Such lines differ within the block left out only, so variants are made of that block alone. They are hashed by running
+sums over its characters, so that a block of n characters costs n steps. Lines that share a variant meet its earliest
+line only; the edit distance is verified on the texts.
 """
 
 from __future__ import annotations
@@ -41,35 +42,48 @@ def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
             .select(place.cast("decimal(38,0)").alias("place"), F.col("col").alias("line")))
 
 
+def _block_ends(length: Column, k: Column, blocks: int) -> tuple[Column, Column]:
+    return F.floor(length * k / blocks).cast("int"), F.floor(length * (k + 1) / blocks).cast("int")
+
+
 def _keys_without_block(line: Column, blocks: int) -> list[Column]:
     """Keys of which two lines within one edit share at least one: the line without one of its blocks, for each block,
     as cut for the line's own length and for one character less."""
     size, keys = F.length(line), []
     for length in (size, size - 1):
         for k in range(blocks):
-            begin = F.floor(length * k / blocks).cast("int")
-            end = F.floor(length * (k + 1) / blocks).cast("int")
+            begin, end = _block_ends(length, F.lit(k), blocks)
             keys.append(F.xxhash64(F.lit(k), length, F.substring(line, F.lit(1), begin),
                                    F.substring(line, size - length + end + 1, length - end)))
     return keys
 
 
+def _block_left_out(line: Column, at: Column, blocks: int) -> Column:
+    """The block that key number ``at`` leaves out, after a line feed, so that it is never empty."""
+    size = F.length(line)
+    length = F.when(at < blocks, size).otherwise(size - 1)
+    begin, end = _block_ends(length, at % blocks, blocks)
+    return F.concat(F.lit("\n"), F.substring(line, begin + 1, size - length + end - begin))
+
+
 def _sharing(keyed: DataFrame) -> DataFrame:
-    """Places (columns place and keys) of which another one has a key too."""
-    spread = keyed.select("place", F.explode(F.array_distinct("keys")).alias("key"))
+    """place, key and at (the key's number) wherever places (columns place and keys) have a key in common."""
+    spread = keyed.select("place", F.posexplode("keys").alias("at", "key"))
     shared = spread.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    return spread.join(shared, "key").select("place").distinct()
+    return spread.join(shared, "key")
 
 
-def _near_earlier(lines: DataFrame) -> DataFrame:
-    """Places of lines (columns place and line, all lines different) one edit away from an earlier one."""
+def _near_earlier(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Places of lines (columns place and line, all lines different) one edit away from an earlier one. ``blocks`` has
+    place, key and block, the part in which a line may differ from others with that key."""
     code = F.pmod(F.xxhash64("char", "at"), F.lit(1 << 40))
     shifted = F.pmod(F.xxhash64("char", F.col("at") - 1), F.lit(1 << 40))
-    whole, running = Window.partitionBy("place"), Window.partitionBy("place").orderBy("at").rowsBetween(
-        Window.unboundedPreceding, 0)
-    chars = lines.select("place", F.length("line").alias("size"), F.posexplode(F.split("line", "")).alias("at", "char"))
+    whole = Window.partitionBy("place", "key")
+    running = whole.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    chars = blocks.select("place", "key", F.length("block").alias("size"),
+                          F.posexplode(F.split("block", "")).alias("at", "char"))
     sums = chars.where("char <> ''").withColumns({"code": code, "shifted": shifted}).select(
-        "place", "size", "at", F.sum("code").over(whole).alias("full"),
+        "place", "key", "size", "at", F.sum("code").over(whole).alias("full"),
         (F.sum("code").over(running) - F.col("code") + F.sum("shifted").over(whole) - F.sum("shifted").over(running))
         .alias("without"))
     kinds = F.array(
@@ -79,15 +93,15 @@ def _near_earlier(lines: DataFrame) -> DataFrame:
                  .alias("cut")),
         F.struct(F.col("full").alias("sum"), F.lit(-1).alias("at"), F.col("size").alias("size"), F.lit(False)
                  .alias("cut")))
-    # the whole line counts once, with its first character
-    variants = sums.select("place", F.explode(F.when(F.col("at") == 0, kinds).otherwise(F.slice(kinds, 1, 2))).alias("v")
-                           ).select("place", "v.*")
-    first = variants.groupBy("sum", "at", "size").agg(
+    # the whole block counts once, with its first character
+    variants = sums.select("place", "key", F.explode(F.when(F.col("at") == 0, kinds).otherwise(F.slice(kinds, 1, 2))).alias("v")
+                           ).select("place", "key", "v.*")
+    first = variants.groupBy("key", "sum", "at", "size").agg(
         F.min(F.when(F.col("cut"), F.col("place"))).alias("first_cut"),
         F.min(F.when(~F.col("cut"), F.col("place"))).alias("first_whole"), F.count("*").alias("n")).where("n > 1")
-    # a shortened line matches whole ones, a line with one place left out matches its like
+    # a shortened block matches whole ones, a block with one place left out matches its like
     partner = F.when(F.col("cut") & (F.col("at") == -1), F.col("first_whole")).otherwise(F.col("first_cut"))
-    pairs = (variants.join(first, ["sum", "at", "size"]).select("place", partner.alias("earlier"))
+    pairs = (variants.join(first, ["key", "sum", "at", "size"]).select("place", partner.alias("earlier"))
              .where("earlier < place").distinct())
     earlier = lines.select(F.col("place").alias("earlier"), F.col("line").alias("earlier_line"))
     return (pairs.join(lines, "place").join(earlier, "earlier")
@@ -112,8 +126,8 @@ def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame
     repeated = distinct.where("n > 1").select("key", "key_2", F.col("place").alias("first"))
     copies = lines.select("place", "key", "key_2").join(repeated, ["key", "key_2"]).where("place > first")
 
-    close = _saved(_sharing(distinct.select("place", F.array(*(f"half_{i}" for i in range(len(halves)))).alias("keys"))),
-                   "close-lines")
+    close = _saved(_sharing(distinct.select("place", F.array(*(f"half_{i}" for i in range(len(halves)))).alias("keys")))
+                   .select("place").distinct(), "close-lines")
     # texts of these few lines, read where they stand first
     doc_id, line_no = F.floor(F.col("place") / LINES).cast("long"), F.pmod("place", F.lit(LINES)).cast("int")
     wanted = close.select("place", doc_id.alias("doc_id"), line_no.alias("line_no"))
@@ -121,7 +135,9 @@ def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame
              .select("place", F.get(F.split("text", "\n"), F.col("line_no")).alias("line")).dropDuplicates(["place"]))
     texts = _saved(texts, "close-texts")
     closer = _sharing(texts.select("place", F.array(*_keys_without_block(F.col("line"), BLOCKS)).alias("keys")))
-    near = _near_earlier(_saved(texts.join(closer, "place"), "closer-texts"))
+    blocks = texts.join(closer, "place").select(
+        "place", "key", _block_left_out(F.col("line"), F.col("at"), BLOCKS).alias("block"))
+    near = _near_earlier(texts, _saved(blocks, "differing-blocks"))
     # a copy of a line that goes is a copy of an earlier line itself, so it is in the first part already
     return copies.select("place").union(near).distinct().select(doc_id.alias("doc_id"), line_no.alias("line_no"))
 
