@@ -21,8 +21,6 @@ from pyspark.sql.window import Window
 
 from quarry.workspace import fresh_dir, table_path
 
-#: Shorter lines, such as brackets, numbers or single words, repeat rightly and stay.
-LEAST_CHARS = 20
 BLOCKS = 16
 #: A line's place in the corpus is one number: its document's id times this, plus its number in the document.
 LINES = 1_000_000_000
@@ -35,10 +33,10 @@ def _saved(frame: DataFrame, label: str) -> DataFrame:
 
 
 def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
-    """place and line of every line that is long enough, in documents with an id."""
+    """place and line of every line that is long enough and not blank, in documents with an id."""
     place = F.col("doc_id").cast("decimal(20,0)") * F.lit(LINES).cast("decimal(10,0)") + F.col("pos")
     return (docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split("text", "\n")))
-            .where(F.length("col") >= least_chars)
+            .where((F.length("col") >= least_chars) & F.col("col").rlike(r"\S"))
             .select(place.cast("decimal(38,0)").alias("place"), F.col("col").alias("line")))
 
 
@@ -108,12 +106,13 @@ def _near_earlier(lines: DataFrame, blocks: DataFrame) -> DataFrame:
             .where(F.levenshtein("line", "earlier_line", 1) == 1).select("place").distinct())
 
 
-def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, least_chars: int = 1) -> DataFrame:
     """doc_id and line_no (from 0) of every line that an earlier line equals up to one character.
 
     Lines are parts of ``text`` between line feeds. Documents count in order of doc_id, their lines from the top. A
-    line goes if any earlier line is that close, whether that one stays or not. Lines with fewer than ``least_chars``
-    characters, null texts and rows without doc_id are passed over. Rows that share a doc_id count as one document.
+    line goes if any earlier line is that close, whether that one stays or not. Blank lines part paragraphs and stay.
+    They, lines with fewer than ``least_chars`` characters, null texts and rows without doc_id are passed over. Rows
+    that share a doc_id count as one document.
     """
     lines = _lines(docs, least_chars).select(
         "place", "line", F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key_2"))
@@ -142,7 +141,7 @@ def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame
     return copies.select("place").union(near).distinct().select(doc_id.alias("doc_id"), line_no.alias("line_no"))
 
 
-def drop_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least_chars: int = 1) -> DataFrame:
     """``docs`` with those lines taken out of ``text``, and n_lines_removed. All rows come back; a text of which no
     line is left is empty, and a null one stays null. A column named n_lines_removed is replaced."""
     kept = [c for c in docs.columns if c.lower() != "n_lines_removed"]

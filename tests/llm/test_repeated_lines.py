@@ -44,6 +44,17 @@ def test_same_as_comparing_all_lines(spark, seed):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == expected(rows, 6)
 
 
+def test_short_lines_go_and_blank_ones_stay(spark):
+    draw = random.Random(3)
+    rows = [(i, "\n".join("".join(draw.choices("abcdefgh", k=draw.choice([1, 2, 3, 5, 7, 12]))) for _ in range(3)))
+            for i in range(60)]
+    rows += [(100, "Short line.\n\n \t\nOther"), (101, "Short line.\n\n \t\nA new one"), (102, "Short lime.\n\nOther")]
+    found = {r["doc_id"]: r["text"] for r in drop_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found.pop(i) for i in (100, 101, 102)] == ["Short line.\n\n \t\nOther", "\n \t\nA new one", ""]
+    assert found == expected(rows[:60], 1)
+
+
 def test_odd_rows(spark):
     long_line = "word " * 5000
     rows = [(1, None, "a"), (None, long_line, "b"), (2, "", None), (3, long_line, "c"), (4, long_line + "\nkept", "d"),
