@@ -35,9 +35,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that stand in an earlier one; those of which nothing is left go. n_chars follows."""
+    """Documents without lines that stand in an earlier one; those of which only blank lines are left go. n_chars follows."""
     cleaned = repeated_lines.drop_repeated_lines(_packed(docs, "doc_id", "text"))
-    left = _unpacked(cleaned.where("n_lines_removed = 0 OR trim(text) <> ''"), docs, "doc_id", "text")
+    left = _unpacked(cleaned.where((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S")), docs, "doc_id", "text")
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if (
         "n_chars" in docs.columns) else left
 

@@ -19,3 +19,10 @@ def test_stages(spark, sf001, tmp_path):
             assert docs.where("doc_id < 0").count() == 3
     assert sizes["near-duplicates"] <= sizes["repeated lines"] <= sizes["toxicity"] < 1003
     assert docs.where("size(token_ids) > 0 AND decoded = ''").count() == 0
+
+
+def test_a_copy_leaves_no_fragment(spark):
+    text = "Short one.\n\n\nA line of more than twenty characters.\n\t\nEnd."
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "\n\n"), (4, text + "\nA new line")], "doc_id long, text string")
+    left = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert {r["doc_id"]: r["text"].strip() for r in left.collect()} == {1: text, 3: "", 4: "A new line"}
