@@ -47,6 +47,21 @@ LABELERS = {
 }
 
 
+def _candidates(keep: str) -> str:
+    """SQL for the array of ``CANDIDATE`` spans, as in ``_spans``. ``keep`` is a condition on the match ``x.m``.
+
+    The pattern looks at the characters around a match, so the same text may stand earlier without matching. Each match
+    is therefore taken with all that lies between it and the one before; the lengths of these add up to its end.
+    """
+    reaching = rf"\G(?s:.*?)({CANDIDATE})"
+    empty = "CAST(array() AS array<struct<start:int, kind:int, stop:int, m:string>>)"
+    found = (f"zip_with(regexp_extract_all(text, r'{reaching}', 0), regexp_extract_all(text, r'{reaching}', 1), "
+             f"(whole, m) -> struct(length(whole) AS n, m))")
+    step = (f"struct(acc.at + x.n AS at, IF({keep}, concat(acc.spans, array(struct(acc.at + x.n - length(x.m) AS start, "
+            f"{KINDS.index('number')} AS kind, acc.at + x.n AS stop, x.m AS m))), acc.spans) AS spans)")
+    return f"aggregate({found}, struct(0 AS at, {empty} AS spans), (acc, x) -> {step}, acc -> acc.spans)"
+
+
 def _spans(kind: str, pattern: str, keep: str) -> str:
     """SQL for the array of spans of one kind: start and end in characters, kind and matched text.
 
@@ -69,7 +84,6 @@ _CHECKS = {
     "ip": f"m RLIKE r'^{_BYTE}(?:\\.{_BYTE}){{3}}$'",
     "card": f"IF(length({_DIGITS}) BETWEEN 14 AND 19, {_LUHN}, false)",
     "phone": f"length({_DIGITS}) BETWEEN 10 AND 15",
-    "number": f"length({_DIGITS}) BETWEEN 6 AND 20",
 }
 #: Character that every match of a kind has; texts without it are not searched.
 _NEEDED = {"email": "@", "ip": ".", "phone": "+"}
@@ -83,9 +97,11 @@ def _marked(docs: DataFrame) -> DataFrame:
             F.expr("CAST(array() AS array<struct<start:int, kind:int, stop:int, m:string>>)")
         ) if kind in _NEEDED else spans
 
+    candidates = F.expr(_candidates("length(regexp_replace(x.m, '[^0-9]', '')) BETWEEN 6 AND 20"))
+
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     base = texts.withColumn("base", F.array_sort(F.concat(*(found(k, p) for k, p in PATTERNS.items()))))
-    others = base.withColumn("others", F.filter(found("number", CANDIDATE), lambda c: ~F.exists(
+    others = base.withColumn("others", F.filter(candidates, lambda c: ~F.exists(
         "base", lambda b: (b["start"] < c["stop"]) & (c["start"] < b["stop"]))))
 
     def judged(c: Column) -> Column:

@@ -3,7 +3,7 @@
 import random
 import re
 
-from quarry.llm.personal_data import estimate_votes, find_personal_data
+from quarry.llm.personal_data import _marked, estimate_votes, find_personal_data
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -45,6 +45,19 @@ def test_context_and_form_decide_on_other_numbers(spark):
     assert all(found[i] == 1 for i in range(60)) and not any(found[100 + i] for i in range(60))
 
 
+def candidates(spark, texts: list[str]) -> list[list[str]]:
+    """The digit groups outside fixed patterns, as they stand at the places given for them."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [[texts[r["doc_id"]][c["start"]:c["stop"]] + f"@{c['start']}" for c in r["others"]]
+            for r in _marked(docs).orderBy("doc_id").collect()]
+
+
+def test_candidates_stand_where_they_match(spark):
+    assert candidates(spark, ["+1-415-555-1234 or 415-555-1234", "\U0001f600 x555123 $555123\n555123, 555123", "none",
+                              "a " * 100_000 + "555123" + " b" * 100_000]) == [
+        ["415-555-1234@19"], ["555123@18", "555123@26"], [], ["555123@200000"]]
+
+
 def test_votes_against_the_majority_count_less():
     known = estimate_votes({"++": 50, "--": 200, "+-": 5, "00": 40})
     assert known["++"] > 0.9 > 0.1 > known["--"]
