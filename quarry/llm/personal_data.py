@@ -27,8 +27,22 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS, "number"]
-#: Digit groups that the labelers vote on: six digits or more with single separators, perhaps a bracketed area code.
-CANDIDATE = r"(?<![0-9A-Za-z+.#$€£-])(?:\([0-9]{2,5}\) ?)?[0-9]++(?:[ .-][0-9]++)*+(?![0-9A-Za-z%€£])"
+#: A national telephone or identity number in its usual groups.
+_GROUPED = (r"(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4})"
+            r"(?![0-9A-Za-z%€£]|[.-][0-9])")
+
+
+def _digits(least: int, most: int) -> str:
+    """Pattern of so many digits with single separators, up to a space before a number in its usual groups."""
+    return rf"[0-9](?:(?: (?!{_GROUPED})|[.-])?[0-9]){{{least - 1},{most - 1}}}"
+
+
+#: Digit groups that the labelers vote on: numbers in their usual groups, or else 6 to 20 digits, perhaps with a
+#: bracketed area code. Where more groups follow after spaces, a candidate ends with the last group that fits. Amounts with
+#: spaces between thousands are none.
+CANDIDATE = (rf"(?<![0-9A-Za-z+.#$€£-])(?:{_GROUPED}|(?![0-9]{{1,3}}(?: [0-9]{{3}})++[%€£])(?:{_digits(6, 20)}|"
+             + "|".join(rf"\([0-9]{{{n}}}\) ?{_digits(6 - n, 20 - n)}" for n in range(2, 6))
+             + r")(?![0-9A-Za-z%€£]|[.-][0-9]))")
 #: Characters before a candidate in which context labelers look for words.
 CONTEXT_CHARS = 24
 #: Gazetteer: area codes of large North American cities.
@@ -47,8 +61,8 @@ LABELERS = {
 }
 
 
-def _candidates(keep: str) -> str:
-    """SQL for the array of ``CANDIDATE`` spans, as in ``_spans``. ``keep`` is a condition on the match ``x.m``.
+def _candidates() -> str:
+    """SQL for the array of ``CANDIDATE`` spans, as in ``_spans``.
 
     The pattern looks at the characters around a match, so the same text may stand earlier without matching. Each match
     is therefore taken with all that lies between it and the one before; the lengths of these add up to its end.
@@ -57,8 +71,8 @@ def _candidates(keep: str) -> str:
     empty = "CAST(array() AS array<struct<start:int, kind:int, stop:int, m:string>>)"
     found = (f"zip_with(regexp_extract_all(text, r'{reaching}', 0), regexp_extract_all(text, r'{reaching}', 1), "
              f"(whole, m) -> struct(length(whole) AS n, m))")
-    step = (f"struct(acc.at + x.n AS at, IF({keep}, concat(acc.spans, array(struct(acc.at + x.n - length(x.m) AS start, "
-            f"{KINDS.index('number')} AS kind, acc.at + x.n AS stop, x.m AS m))), acc.spans) AS spans)")
+    step = (f"struct(acc.at + x.n AS at, concat(acc.spans, array(struct(acc.at + x.n - length(x.m) AS start, "
+            f"{KINDS.index('number')} AS kind, acc.at + x.n AS stop, x.m AS m))) AS spans)")
     return f"aggregate({found}, struct(0 AS at, {empty} AS spans), (acc, x) -> {step}, acc -> acc.spans)"
 
 
@@ -97,11 +111,9 @@ def _marked(docs: DataFrame) -> DataFrame:
             F.expr("CAST(array() AS array<struct<start:int, kind:int, stop:int, m:string>>)")
         ) if kind in _NEEDED else spans
 
-    candidates = F.expr(_candidates("length(regexp_replace(x.m, '[^0-9]', '')) BETWEEN 6 AND 20"))
-
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     base = texts.withColumn("base", F.array_sort(F.concat(*(found(k, p) for k, p in PATTERNS.items()))))
-    others = base.withColumn("others", F.filter(candidates, lambda c: ~F.exists(
+    others = base.withColumn("others", F.filter(F.expr(_candidates()), lambda c: ~F.exists(
         "base", lambda b: (b["start"] < c["stop"]) & (c["start"] < b["stop"]))))
 
     def judged(c: Column) -> Column:

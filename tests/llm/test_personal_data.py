@@ -58,6 +58,17 @@ def test_candidates_stand_where_they_match(spark):
         ["415-555-1234@19"], ["555123@18", "555123@26"], [], ["555123@200000"]]
 
 
+def test_numbers_side_by_side_are_candidates_each(spark):
+    texts = {"Call 415-555-1234 24h a day": ["415-555-1234@5"],
+             "415-555-1234 415-555-5678 415-555-9012": ["415-555-1234@0", "415-555-5678@13", "415-555-9012@26"],
+             "415 555 1234 415 555 5678 415 555 9012": ["415 555 1234@0", "415 555 5678@13", "415 555 9012@26"],
+             "room 12 (415) 555-1234 123-45-6780": ["(415) 555-1234@8", "123-45-6780@23"],
+             "0301234567 0309876543 0305555555": ["0301234567 0309876543@0", "0305555555@22"],
+             "(030) 123456 5%": ["(030) 123456@0"], "12 345 678€ 415-555-12ab 12345 " + "9" * 21: [],
+             "7 " * 20_000 + "x": [" ".join("7" * 20) + f"@{i}" for i in range(0, 40_000, 40)]}
+    assert candidates(spark, list(texts)) == list(texts.values())
+
+
 def test_votes_against_the_majority_count_less():
     known = estimate_votes({"++": 50, "--": 200, "+-": 5, "00": 40})
     assert known["++"] > 0.9 > 0.1 > known["--"]
