@@ -26,8 +26,18 @@ REPETITION_LIMIT = 1.25
 TRIED, PASSES = 32, 3
 
 
+#: Scripts written without spaces: a character is about a word, or a few characters are.
+_SINGLE = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}ー"
+_SHORT = r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_WORD = rf"[{_SINGLE}]|[{_SHORT}]{{1,4}}|[^\s{_SINGLE}{_SHORT}]+"
+#: Ranges that hold all of these scripts. Other texts are counted by white space alone, which is faster.
+_MAYBE = r"[\x{E00}-\x{1DFF}\x{2E80}-\x{10FFFF}]"
+
+
 def _word_count(text: str) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
+    words = F.when(F.col(text).rlike(_MAYBE), F.regexp_count(text, F.lit(_WORD))).otherwise(
+        F.regexp_count(text, F.lit(r"\S+")))
+    return F.coalesce(words, F.lit(0)).cast("long")
 
 
 def find_exponent(sources: DataFrame, budget: float, repetition_limit: float, target_entropy: float | None) -> float:
@@ -56,7 +66,10 @@ def find_exponent(sources: DataFrame, budget: float, repetition_limit: float, ta
 
 def mix_sources(docs: DataFrame, repetition_limit: float = REPETITION_LIMIT, target_entropy: float | None = None,
                 budget: int | None = None, seed: int = 0) -> DataFrame:
-    """Rows of ``docs`` dealt to the target weights, with n_tokens (white-space separated words) and epoch.
+    """Rows of ``docs`` dealt to the target weights, with n_tokens (words) and epoch.
+
+    White space parts words. In scripts without it, each Chinese or Japanese character counts as a word, and so do up to
+    four characters of Thai, Lao, Khmer or Burmese.
 
     A row comes once for each time that its source is repeated, with epoch 0, 1 and so on. ``budget`` is the number of
     tokens to deal, by default all there are. No source deals more than its quota, so up to a document's length of each

@@ -48,6 +48,12 @@ def test_entropy_target(spark):
         assert -sum(p * math.log(p) for p in shares) == pytest.approx(target, abs=1e-3)
 
 
+def test_words_count_without_spaces_too(spark):
+    texts = ["Two words, été", "漢字かな交じり文", "สวัสดีครับ", "GPU を使う", " \n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["n"] for r in docs.orderBy("doc_id").select(mixing._word_count("text").alias("n")).collect()] == [3, 8, 3, 4, 0]
+
+
 def test_odd_rows(odd_documents, no_documents):
     rows = mixing.mix_sources(odd_documents, repetition_limit=1.0).collect()
     assert {r["doc_id"] for r in rows} == {None, 1, 2, 3, 4, 5, 6} and len(rows) == 8
