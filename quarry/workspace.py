@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,6 +30,14 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/quarry/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(frame: DataFrame, label: str) -> DataFrame:
+    """``frame`` written to a new folder under the shared root and read back. What follows starts from those files, so a
+    lost executor costs no earlier work and plans stay short."""
+    path = fresh_dir(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet data set ``name`` inside a folder of tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
