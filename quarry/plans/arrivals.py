@@ -268,3 +268,30 @@ def late_file_report(spark: SparkSession, data_dir: str, year: int = FLIGHT_YEAR
         F.max("newest_flight").alias("newest_flight"))
     lag = F.datediff(F.to_date("arrived"), F.to_date("newest_flight"))
     return per_file.withColumn("lag_days", lag).withColumn("late", F.col("lag_days") > late_after_days)
+
+
+_FLIGHT = ["date", "delay", "distance", "origin", "destination"]
+
+DELAY_BOOKING_RECONCILIATION_SQL = f"""
+SELECT date, delay, distance, origin, destination, CAST(SUM(a) AS BIGINT) AS arrived, CAST(SUM(b) AS BIGINT) AS booked,
+       CAST(greatest(SUM(a) - SUM(b), 0) AS BIGINT) AS to_book, CAST(greatest(SUM(b) - SUM(a), 0) AS BIGINT) AS to_cancel
+FROM (SELECT date, {_duck_int('delay')} AS delay, {_duck_int('distance')} AS distance, origin, destination, 1 AS a, 0 AS b
+      FROM delay_arrivals WHERE ({_DUCK_REASON}) IS NULL
+      UNION ALL SELECT date, delay, distance, origin, destination, 0, 1 FROM booked_delays)
+GROUP BY ALL
+"""
+
+
+def reconcile(arrived: DataFrame, booked: DataFrame) -> DataFrame:
+    """Copies of every distinct flight on either side, and how many of them to book or to cancel so that both sides agree.
+    Nulls equal nulls. One aggregation over both sides: copies are counted before the shuffle, however many there are."""
+    both = arrived.select(*_FLIGHT, F.lit(1).alias("a"), F.lit(0).alias("b")).union(
+        booked.select(*_FLIGHT, F.lit(0), F.lit(1)))
+    counts = both.groupBy(*_FLIGHT).agg(F.sum("a").alias("arrived"), F.sum("b").alias("booked"))
+    missing = F.col("arrived") - F.col("booked")
+    return counts.select("*", F.greatest(missing, F.lit(0)).alias("to_book"), F.greatest(-missing, F.lit(0)).alias("to_cancel"))
+
+
+def delay_booking_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted arrivals against the flights that a second system has booked, copy by copy."""
+    return reconcile(accepted_flights(read_arrivals(spark, data_dir)), load_table(spark, data_dir, "booked_delays"))

@@ -83,6 +83,18 @@ def duck_rows(sql: str, data_dir: str, tables: list[str] | None = None) -> tuple
     return cols, rows
 
 
+def rounding_alone(a: list[tuple], b: list[tuple]) -> bool:
+    """Whether two lists of rows differ by the last digit of numbers only: sums taken in another order can fall on either
+    side of a rounding boundary."""
+    def same(x, y):
+        return math.isclose(x, y, rel_tol=1e-8) if isinstance(x, float) and isinstance(y, float) else x == y
+
+    def key(row):
+        return repr([v for v in row if not isinstance(v, float)]), [v for v in row if isinstance(v, float)]
+
+    return len(a) == len(b) and all(len(r) == len(s) and all(map(same, r, s)) for r, s in zip(sorted(a, key=key), sorted(b, key=key)))
+
+
 def assert_same_rows(df, sql: str, data_dir: str, ordered: bool = False, tables: list[str] | None = None):
     cols, expected = duck_rows(sql, data_dir, tables)
     got = spark_rows(df)
@@ -92,6 +104,8 @@ def assert_same_rows(df, sql: str, data_dir: str, ordered: bool = False, tables:
     else:
         diff_missing = Counter(expected) - Counter(got)
         diff_extra = Counter(got) - Counter(expected)
+        if rounding_alone(list(diff_missing.elements()), list(diff_extra.elements())):
+            return
         assert not diff_missing and not diff_extra, (
             f"missing {list(diff_missing.items())[:5]} extra {list(diff_extra.items())[:5]}"
             f" ({len(expected)} expected, {len(got)} got)")
