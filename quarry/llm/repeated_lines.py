@@ -19,24 +19,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.workspace import fresh_dir, table_path
+from quarry.llm.id_filter import among
+from quarry.workspace import saved, table_path
 
 BLOCKS = 16
+#: Characters that two lines need for one edit to count as a small difference.
+NEAR_CHARS = 20
 #: A line's place in the corpus is one number: its document's id times this, plus its number in the document.
 LINES = 1_000_000_000
 
 
-def _saved(frame: DataFrame, label: str) -> DataFrame:
-    path = fresh_dir(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
-    """place and line of every line that is long enough and not blank, in documents with an id."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """place and line of every line that is not blank, in documents with an id."""
     place = F.col("doc_id").cast("decimal(20,0)") * F.lit(LINES).cast("decimal(10,0)") + F.col("pos")
     return (docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split("text", "\n")))
-            .where((F.length("col") >= least_chars) & F.col("col").rlike(r"\S"))
+            .where(F.col("col").rlike(r"\S"))
             .select(place.cast("decimal(38,0)").alias("place"), F.col("col").alias("line")))
 
 
@@ -106,18 +103,18 @@ def _near_earlier(lines: DataFrame, blocks: DataFrame) -> DataFrame:
             .where(F.levenshtein("line", "earlier_line", 1) == 1).select("place").distinct())
 
 
-def repeated_lines(docs: DataFrame, least_chars: int = 1) -> DataFrame:
-    """doc_id and line_no (from 0) of every line that an earlier line equals up to one character.
+def repeated_lines(docs: DataFrame, near_chars: int = NEAR_CHARS) -> DataFrame:
+    """doc_id and line_no (from 0) of every line that equals an earlier one, exactly or up to one character.
 
-    Lines are parts of ``text`` between line feeds. Documents count in order of doc_id, their lines from the top. A
-    line goes if any earlier line is that close, whether that one stays or not. Blank lines part paragraphs and stay.
-    They, lines with fewer than ``least_chars`` characters, null texts and rows without doc_id are passed over. Rows
-    that share a doc_id count as one document.
+    Lines are parts of ``text`` between line feeds. Documents count in order of doc_id, their lines from the top. A line
+    goes if any earlier line is that close, whether that one stays or not. A differing character is allowed if both lines
+    have at least ``near_chars`` characters; shorter ones differ by their few characters. Blank lines part paragraphs and
+    stay. They, null texts and rows without doc_id are passed over. Rows that share a doc_id count as one document.
     """
-    lines = _lines(docs, least_chars).select(
+    lines = _lines(docs).select(
         "place", "line", F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key_2"))
-    halves = _keys_without_block(F.col("line"), 2)
-    distinct = _saved(
+    halves = [F.when(F.length("line") >= near_chars, half) for half in _keys_without_block(F.col("line"), 2)]
+    distinct = saved(
         lines.select("place", "key", "key_2", *(h.alias(f"half_{i}") for i, h in enumerate(halves)))
         .groupBy("key", "key_2").agg(F.min("place").alias("place"), F.count("*").alias("n"),
                                      *(F.min(f"half_{i}").alias(f"half_{i}") for i in range(len(halves)))), "lines")
@@ -125,35 +122,50 @@ def repeated_lines(docs: DataFrame, least_chars: int = 1) -> DataFrame:
     repeated = distinct.where("n > 1").select("key", "key_2", F.col("place").alias("first"))
     copies = lines.select("place", "key", "key_2").join(repeated, ["key", "key_2"]).where("place > first")
 
-    close = _saved(_sharing(distinct.select("place", F.array(*(f"half_{i}" for i in range(len(halves)))).alias("keys")))
-                   .select("place").distinct(), "close-lines")
+    long_enough = distinct.where("half_0 IS NOT NULL")
+    close = saved(_sharing(long_enough.select("place", F.array(*(f"half_{i}" for i in range(len(halves)))).alias("keys")))
+                  .select("place").distinct(), "close-lines")
     # texts of these few lines, read where they stand first
     doc_id, line_no = F.floor(F.col("place") / LINES).cast("long"), F.pmod("place", F.lit(LINES)).cast("int")
     wanted = close.select("place", doc_id.alias("doc_id"), line_no.alias("line_no"))
-    texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id")
+    of_interest = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(
+        among(F.col("doc_id"), wanted.select("doc_id")))
+    texts = (of_interest.join(wanted, "doc_id")
              .select("place", F.get(F.split("text", "\n"), F.col("line_no")).alias("line")).dropDuplicates(["place"]))
-    texts = _saved(texts, "close-texts")
+    texts = saved(texts, "close-texts")
     closer = _sharing(texts.select("place", F.array(*_keys_without_block(F.col("line"), BLOCKS)).alias("keys")))
     blocks = texts.join(closer, "place").select(
         "place", "key", _block_left_out(F.col("line"), F.col("at"), BLOCKS).alias("block"))
-    near = _near_earlier(texts, _saved(blocks, "differing-blocks"))
+    near = _near_earlier(texts, saved(blocks, "differing-blocks"))
     # a copy of a line that goes is a copy of an earlier line itself, so it is in the first part already
     return copies.select("place").union(near).distinct().select(doc_id.alias("doc_id"), line_no.alias("line_no"))
 
 
-def drop_repeated_lines(docs: DataFrame, least_chars: int = 1) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, near_chars: int = NEAR_CHARS, leave: DataFrame | None = None) -> DataFrame:
     """``docs`` with those lines taken out of ``text``, and n_lines_removed. All rows come back; a text of which no
-    line is left is empty, and a null one stays null. A column named n_lines_removed is replaced."""
+    line is left is empty, and a null one stays null. A column named n_lines_removed is replaced. Documents whose doc_id is
+    in ``leave`` keep all their lines, which still count as earlier ones for others.
+
+    Only documents that lose lines, and a few others, are joined; the rest is never shuffled.
+    """
     kept = [c for c in docs.columns if c.lower() != "n_lines_removed"]
-    gone = repeated_lines(docs, least_chars).groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone"))
+    others = [F.col(f"`{c}`") for c in kept if c not in ("doc_id", "text")] or [F.lit(0)]
+    packed = docs.select("doc_id", "text", F.struct(*others).alias("others"))
+    repeated = repeated_lines(docs, near_chars)
+    if leave is not None:
+        repeated = repeated.join(leave.select("doc_id"), "doc_id", "left_anti")
+    gone = saved(repeated.groupBy("doc_id").agg(F.collect_set("line_no").alias("gone")), "lines-to-drop")
+    concerned = F.coalesce(among(F.col("doc_id").cast("long"), gone.select("doc_id")), F.lit(False))
+
     lines = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
-    text = F.array_join(F.transform(left, lambda i: F.get(F.col("_lines"), i)), "\n")
-    joined = docs.join(gone, "doc_id", "left").withColumn("_lines", F.when(F.col("_gone").isNotNull(), lines))
-    return joined.withColumns({"text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(text),
-                               "n_lines_removed": F.coalesce(F.size("_gone"), F.lit(0))}
-                              ).withColumn("n_lines_removed", F.greatest("n_lines_removed", F.lit(0))
-                                           ).select(*kept, "n_lines_removed")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
+    shorter = F.array_join(F.transform(left, lambda i: F.get(F.col("lines"), i)), "\n")
+    cut = (packed.where(concerned).join(gone, "doc_id", "left").withColumn("lines", F.when(F.col("gone").isNotNull(), lines))
+           .select("doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(shorter).alias("text"), "others",
+                   F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_lines_removed")))
+    whole = packed.where(~concerned).select("*", F.lit(0).alias("n_lines_removed"))
+    return cut.union(whole).select(
+        *(F.col(c) if c in ("doc_id", "text") else F.col(f"others.`{c}`") for c in kept), "n_lines_removed")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

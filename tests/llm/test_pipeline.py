@@ -21,8 +21,15 @@ def test_stages(spark, sf001, tmp_path):
     assert docs.where("size(token_ids) > 0 AND decoded = ''").count() == 0
 
 
-def test_a_copy_leaves_no_fragment(spark):
+def test_copies_leave_no_fragment(spark):
+    """Exact and lightly edited copies go whole; a document that only shares lines loses these."""
     text = "Short one.\n\n\nA line of more than twenty characters.\n\t\nEnd."
-    docs = spark.createDataFrame([(1, text), (2, text), (3, "\n\n"), (4, text + "\nA new line")], "doc_id long, text string")
-    left = corpus_pipeline.drop_repeated_lines(spark, docs, "")
-    assert {r["doc_id"]: r["text"].strip() for r in left.collect()} == {1: text, 3: "", 4: "A new line"}
+    lines = [" ".join(f"word{line}x{i}" for i in range(40)) + "." for line in range(6)]
+    edited = [*lines[:2], lines[2].replace("word2x20", "changed"), lines[3], lines[4].replace("word4x5", "other"), lines[5]]
+    docs = spark.createDataFrame([
+        (1, text), (2, text), (3, "\n\n"), (4, text + "\nA new line"), (5, "\n".join(lines)), (6, "\n".join(edited)),
+        (7, lines[0] + "\nOnly here.")], "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_duplicates):
+        docs = stage(spark, docs, "")
+    assert {r["doc_id"]: r["text"].strip() for r in docs.collect()} == {
+        1: text, 3: "", 4: "A new line", 5: "\n".join(lines), 7: "Only here."}

@@ -14,15 +14,14 @@ def within_one_edit(a: str, b: str) -> bool:
     return a == b or a[i + 1:] == b[i + 1:] or a[i:] == b[i + 1:] or a[i + 1:] == b[i:]
 
 
-def expected(rows: list[tuple], least: int) -> dict:
+def expected(rows: list[tuple], near: int) -> dict:
     earlier, out = [], {}
     for doc_id, text in sorted(rows, key=lambda r: r[0]):
         left = []
         for line in text.split("\n"):
-            if len(line) < least or not any(within_one_edit(line, x) for x in earlier):
+            if not any(line == x or min(len(line), len(x)) >= near and within_one_edit(line, x) for x in earlier):
                 left.append(line)
-            if len(line) >= least:
-                earlier.append(line)
+            earlier.append(line)
         out[doc_id] = "\n".join(left)
     return out
 
@@ -44,15 +43,26 @@ def test_same_as_comparing_all_lines(spark, seed):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == expected(rows, 6)
 
 
-def test_short_lines_go_and_blank_ones_stay(spark):
+def test_short_lines_go_if_equal_and_blank_ones_stay(spark):
     draw = random.Random(3)
-    rows = [(i, "\n".join("".join(draw.choices("abcdefgh", k=draw.choice([1, 2, 3, 5, 7, 12]))) for _ in range(3)))
+    rows = [(i, "\n".join("".join(draw.choices("abcdefgh", k=draw.choice([1, 2, 3, 5, 21]))) for _ in range(3)))
             for i in range(60)]
-    rows += [(100, "Short line.\n\n \t\nOther"), (101, "Short line.\n\n \t\nA new one"), (102, "Short lime.\n\nOther")]
+    rows += [(100, "Short line.\n\n \t\nOther"), (101, "Short line.\n\n \t\nA new one"), (102, "Short lime.\n\nOther"),
+             (103, "}\nStep 1 \nYes"), (104, "{\nStep 2 \nYet\n}")]
     found = {r["doc_id"]: r["text"] for r in drop_repeated_lines(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert [found.pop(i) for i in (100, 101, 102)] == ["Short line.\n\n \t\nOther", "\n \t\nA new one", ""]
-    assert found == expected(rows[:60], 1)
+    assert [found.pop(i) for i in range(100, 105)] == [
+        "Short line.\n\n \t\nOther", "\n \t\nA new one", "Short lime.\n", "}\nStep 1 \nYes", "{\nStep 2 \nYet"]
+    assert found == expected(rows[:60], 20)
+
+
+def test_clashing_columns_stay(spark):
+    names = ["doc_id", "gone", "text", "lines", "others", "_"]
+    docs = spark.createDataFrame([(1, 2, "a\nb", 3, 4, 5), (2, 2, "b\nc", 3, 4, 5)], ", ".join(
+        f"{n} {'string' if n == 'text' else 'long'}" for n in names))
+    found = drop_repeated_lines(docs)
+    assert found.columns == [*names, "n_lines_removed"]
+    assert sorted(map(tuple, found.collect())) == [(1, 2, "a\nb", 3, 4, 5, 0), (2, 2, "c", 3, 4, 5, 1)]
 
 
 def test_odd_rows(spark):
