@@ -11,6 +11,9 @@ blocks. So only lines that share a half with another line go on, and of these th
 Such lines differ within the block left out only, so variants are made of that block alone. They are hashed by running
 sums over its characters, so that a block of n characters costs n steps. Lines that share a variant meet its earliest
 line only; the edit distance is verified on the texts.
+
+Both sides of the larger joins grow with the corpus. They are merge joins from the start, so that a small corpus is worked
+on like a large one.
 """
 
 from __future__ import annotations
@@ -65,7 +68,7 @@ def _sharing(keyed: DataFrame) -> DataFrame:
     """place, key and at (the key's number) wherever places (columns place and keys) have a key in common."""
     spread = keyed.select("place", F.posexplode("keys").alias("at", "key"))
     shared = spread.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    return spread.join(shared, "key")
+    return spread.join(shared.hint("merge"), "key")
 
 
 def _near_earlier(lines: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -120,7 +123,7 @@ def repeated_lines(docs: DataFrame, near_chars: int = NEAR_CHARS) -> DataFrame:
                                      *(F.min(f"half_{i}").alias(f"half_{i}") for i in range(len(halves)))), "lines")
 
     repeated = distinct.where("n > 1").select("key", "key_2", F.col("place").alias("first"))
-    copies = lines.select("place", "key", "key_2").join(repeated, ["key", "key_2"]).where("place > first")
+    copies = lines.select("place", "key", "key_2").join(repeated.hint("merge"), ["key", "key_2"]).where("place > first")
 
     long_enough = distinct.where("half_0 IS NOT NULL")
     close = saved(_sharing(long_enough.select("place", F.array(*(f"half_{i}" for i in range(len(halves)))).alias("keys")))
@@ -130,7 +133,7 @@ def repeated_lines(docs: DataFrame, near_chars: int = NEAR_CHARS) -> DataFrame:
     wanted = close.select("place", doc_id.alias("doc_id"), line_no.alias("line_no"))
     of_interest = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(
         among(F.col("doc_id"), wanted.select("doc_id")))
-    texts = (of_interest.join(wanted, "doc_id")
+    texts = (of_interest.join(wanted.hint("merge"), "doc_id")
              .select("place", F.get(F.split("text", "\n"), F.col("line_no")).alias("line")).dropDuplicates(["place"]))
     texts = saved(texts, "close-texts")
     closer = _sharing(texts.select("place", F.array(*_keys_without_block(F.col("line"), BLOCKS)).alias("keys")))
@@ -160,7 +163,7 @@ def drop_repeated_lines(docs: DataFrame, near_chars: int = NEAR_CHARS, leave: Da
     lines = F.split("text", "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
     shorter = F.array_join(F.transform(left, lambda i: F.get(F.col("lines"), i)), "\n")
-    cut = (packed.where(concerned).join(gone, "doc_id", "left").withColumn("lines", F.when(F.col("gone").isNotNull(), lines))
+    cut = (packed.where(concerned).join(gone.hint("merge"), "doc_id", "left").withColumn("lines", F.when(F.col("gone").isNotNull(), lines))
            .select("doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(shorter).alias("text"), "others",
                    F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_lines_removed")))
     whole = packed.where(~concerned).select("*", F.lit(0).alias("n_lines_removed"))
