@@ -9,7 +9,6 @@ segmentations of the text.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,18 +20,18 @@ from pyspark.sql import functions as F
 from quarry.llm.text_arrays import mix
 from quarry.workspace import table_path
 
-#: At most so many texts of each language are read to estimate the piece probabilities, of this length at most.
+#: About so many texts of each language are read to estimate the piece probabilities, and this much of each at most.
 TEXTS_PER_LANGUAGE = 500
 FIT_CHARS = 20_000
-#: Longer character runs without white space are scored in parts of this length.
+#: Words up to this length are scored side by side; longer runs without white space one by one, in slices.
 WORD_CHARS = 32
+RUN_SLICE = 1 << 16
 #: Words whose scores a task remembers; beyond it the memory starts afresh.
 REMEMBERED_WORDS = 300_000
 SCORED_CHARS = 1 << 20
 #: Probability of a character that no piece covers, the same for every language.
 UNKNOWN = 1e-9
 
-_LETTER = re.compile(r"[^\W\d_]")
 _POWERS = np.cumprod(np.append(np.uint64(1), np.full(WORD_CHARS + 1, 0x9E3779B97F4A7C15, np.uint64)))
 
 
@@ -60,14 +59,15 @@ def fit_pieces(docs: DataFrame, proto: bytes, texts_per_language: int = TEXTS_PE
                ) -> tuple[list[str], np.ndarray]:
     """Languages in alphabetical order and the probability of every piece (rows) in each (columns).
 
-    Counts the pieces of up to ``texts_per_language`` texts per non-null ``lang``, chosen by a hash of the text,
-    among texts of at most ``FIT_CHARS`` characters. One is added to each count, so unseen pieces stay possible.
+    Counts the pieces of different texts of every non-null ``lang``, ``texts_per_language`` of them on average, and of each
+    the first ``FIT_CHARS`` characters. Texts are chosen where they lie, by a limit on their hash that follows from the
+    number of texts in the language. One is added to each count, so unseen pieces stay possible.
     """
-    from pyspark.sql.window import Window
-
-    known = docs.where(F.col("lang").isNotNull() & (F.length("text") <= FIT_CHARS)).select("lang", "text")
-    first = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    sample = known.withColumn("place", first).where(F.col("place") <= texts_per_language)
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
+    share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    sample = known.join(sizes, "lang").where(share * F.col("n") < texts_per_language).select(
+        "lang", F.substring("text", 1, FIT_CHARS).alias("text")).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, _ = _pieces(proto)
@@ -111,17 +111,49 @@ class WordScorer:
         self.table = np.zeros((REMEMBERED_WORDS, self.count))
 
     def score(self, words: list[str]) -> np.ndarray:
-        """One row per word. Words are scored in blocks, each word in parts of at most ``WORD_CHARS`` characters."""
-        parts = [(i, "▁"[:b == 0] + w[b:b + WORD_CHARS]) for i, w in enumerate(words)
-                 for b in range(0, max(1, len(w)), WORD_CHARS)]
-        parts.sort(key=lambda x: -len(x[1]))
+        """One row per word. Words are scored in blocks, long runs one by one."""
+        marked = sorted(((i, "▁" + w) for i, w in enumerate(words) if len(w) <= WORD_CHARS), key=lambda x: -len(x[1]))
         out = np.zeros((len(words), self.count))
         step = max(500, 80_000 // self.count)
-        for begin in range(0, len(parts), step):
-            owners, texts = zip(*parts[begin:begin + step])
-            np.add.at(out, list(owners), self._forward(texts))
+        for begin in range(0, len(marked), step):
+            owners, texts = zip(*marked[begin:begin + step])
+            out[list(owners)] = self._forward(texts)
+        for i, word in enumerate(words):
+            if len(word) > WORD_CHARS:
+                out[i] = self._run("▁" + word)
         return out
 
+    def _lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of ``hashes`` that belong to pieces, and these pieces' rows."""
+        found = np.flatnonzero(self.maybe[_slot(hashes)])
+        rows = np.minimum(np.searchsorted(self.hashes, hashes[found]), len(self.hashes) - 1)
+        same = self.hashes[rows] == hashes[found]
+        return found[same], rows[same]
+
+    def _run(self, text: str) -> np.ndarray:
+        """The forward pass over one text of any length. Only the sums that a piece can still start from are kept, scaled
+        so that they neither vanish nor lose precision."""
+        sums, scale = [np.ones(self.count)], np.zeros(self.count)
+        for begin in range(0, len(text), RUN_SLICE):
+            earlier = min(begin, self.longest - 1)
+            part = text[begin - earlier:begin + RUN_SLICE]
+            codes = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+            pieces: list[list[tuple[int, int]]] = [[] for _ in range(len(part) + 1)]
+            hashes = np.zeros(len(part) + 1, np.uint64)
+            for size in range(1, min(self.longest, len(part)) + 1):
+                hashes = hashes[:len(part) - size + 1] * _POWERS[1] + codes[size - 1:]
+                for start, row in zip(*(x.tolist() for x in self._lookup(hashes))):
+                    pieces[start + size].append((size, row))
+            for found in pieces[earlier + 1:]:
+                total = sums[-1] * UNKNOWN
+                for size, row in found:
+                    total = total + sums[-size] * self.rows[row]
+                sums = [*sums[1 - self.longest:], total] if self.longest > 1 else [total]
+                if total.min() < 1e-100:
+                    scale += np.log(total)
+                    sums = [x / total for x in sums]
+        return scale + np.log(sums[-1])
+
     def _forward(self, texts: tuple[str, ...]) -> np.ndarray:
         """The forward pass over texts in falling order of length: ``sums[j]`` holds, per text and language, the
         total over all segmentations of the first j characters."""
@@ -134,12 +166,8 @@ class WordScorer:
             sums[j, :n] = sums[j - 1, :n] * UNKNOWN
             for i in range(max(0, j - self.longest), j):
                 part = prefix[j, :n] - prefix[i, :n] * _POWERS[j - i]
-                found = np.flatnonzero(self.maybe[_slot(part)])
-                if len(found):
-                    rows = np.minimum(np.searchsorted(self.hashes, part[found]), len(self.hashes) - 1)
-                    same = self.hashes[rows] == part[found]
-                    found, rows = found[same], rows[same]
-                    sums[j, found] += sums[i, found] * self.rows[rows]
+                found, rows = self._lookup(part)
+                sums[j, found] += sums[i, found] * self.rows[rows]
         return np.log(sums[lengths, np.arange(len(texts))])
 
     def text_scores(self, texts: list[str]) -> np.ndarray:
@@ -181,7 +209,7 @@ def identify_languages(docs: DataFrame, languages: list[str], probabilities: np.
         for batch in batches:
             best, shares = ["und"] * batch.num_rows, np.zeros(batch.num_rows)
             texts = batch.column("text").to_pylist()
-            known = [i for i, text in enumerate(texts) if scorer and text and _LETTER.search(text)]
+            known = [i for i, text in enumerate(texts) if scorer and text and any(map(str.isalpha, text))]
             # texts are scored about a million characters at a time
             ends = np.cumsum([len(texts[i]) for i in known], dtype=np.int64) // SCORED_CHARS
             for group in np.split(known, np.flatnonzero(np.diff(ends)) + 1) if known else []:

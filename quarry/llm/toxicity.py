@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from quarry.llm.language_id import in_fold
 from quarry.llm.text_arrays import text_slices, word_hashes
@@ -249,16 +248,26 @@ def _set_scale(net: WindowNet, logits: np.ndarray, labels: np.ndarray) -> None:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> WindowNet:
-    """Train on at most ``per_label`` labelled documents of each label, chosen by a hash of their id, and of these the
-    ones with at most ``SAMPLE_CHARS`` characters. Null ids, labels and texts are passed over."""
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = (labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic")
-              .withColumn("place", place).where(F.col("place") <= per_label).select("doc_id", "toxic"))
-    # the chosen rows number 2 * per_label at most, so they can go to every task
-    sample = (docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-              .toPandas().sort_values(["doc_id", "text"]))
-    if not len(sample):
-        return WindowNet()
+    """Train on about ``per_label`` labelled documents of each label. A limit on the hash of their ids, which follows from the
+    number of labels, chooses them where they lie. Null ids, labels and texts are passed over.
+
+    Texts of at most ``SAMPLE_CHARS`` characters are used; if a label has none among those chosen, the beginnings of longer
+    ones. If a label has no text at all, nothing can be learned and every document scores 0.
+    """
+    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic")
+    sizes = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
+    wanted = F.when(F.col("toxic") == 1, per_label / sizes.get(1, 1)).otherwise(per_label / sizes.get(0, 1))
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    # the limit only proves that the rows can go to every task: the hash lets through far fewer
+    chosen = known.where(share < wanted).limit(8 * per_label)
+    sample = (docs.where("text IS NOT NULL").select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"), (
+        F.length("text") > SAMPLE_CHARS).alias("cut")).join(F.broadcast(chosen), "doc_id").toPandas().sort_values(["doc_id", "text"]))
+    whole = set(sample["toxic"][~sample["cut"].astype(bool)])
+    sample = sample[~sample["cut"].astype(bool) | ~sample["toxic"].isin(whole)]
+    if sample["toxic"].nunique() < 2:
+        net = WindowNet()
+        net.scale, net.shift = 0.0, -30.0
+        return net
     return train(pa.array(sample["text"], pa.large_string()), sample["toxic"].to_numpy(np.float32))
 
 

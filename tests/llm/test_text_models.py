@@ -1,5 +1,6 @@
 """Toxicity and language models on small made-up texts, and the fingerprints."""
 
+import functools
 import os
 import random
 
@@ -29,6 +30,14 @@ def test_toxicity_finds_the_marking_word(spark, odd_documents, no_documents):
     assert toxicity.score_toxicity(no_documents, net).count() == 0
 
 
+def test_toxicity_without_texts_of_both_labels(spark):
+    docs = spark.createDataFrame([(i, f"some text {i}") for i in range(20)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "0 AS toxic")
+    for known in (labels, labels.where("false")):
+        scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, known)).collect()
+        assert len(scored) == 20 and all(r["score"] < 1e-9 and r["predicted"] == 0 for r in scored)
+
+
 def test_windows_cover_every_word():
     places, owners = toxicity.window_places(np.array([0, 0, 1, 49, 200]))
     for text, (begin, end) in enumerate([(0, 0), (0, 1), (1, 49), (49, 200)]):
@@ -36,10 +45,11 @@ def test_windows_cover_every_word():
         assert set(own[own >= 0]) == set(range(begin, end))
 
 
-def test_forward_pass_sums_all_segmentations():
+def test_forward_pass_sums_all_segmentations(monkeypatch):
     pieces = {"▁": 0, "a": 1, "b": 2, "ab": 3, "▁a": 4, "▁ab": 5, "ba": 6}
     chances = np.random.default_rng(0).random((7, 3))
 
+    @functools.cache
     def total(text: str) -> np.ndarray:
         if not text:
             return np.ones(3)
@@ -47,8 +57,11 @@ def test_forward_pass_sums_all_segmentations():
         return language_id.UNKNOWN * total(text[1:]) + sum(heads)
 
     scorer = language_id.WordScorer(pieces, chances)
-    words = ["ab", "abba", "c", "bacab", "a"]
+    words = ["ab", "abba", "c", "bacab", "a", "".join(random.Random(1).choices("aabbabc", k=200)).replace("c", "b", 20), "ab" * 50 + "a"]
+    assert np.allclose(scorer.score(words), [np.log(total("▁" + w)) for w in words])
+    monkeypatch.setattr(language_id, "RUN_SLICE", 7)
     assert np.allclose(scorer.score(words), [np.log(total("▁" + w)) for w in words])
+    assert np.isfinite(scorer.score(["ab" * 20_000])).all()
 
 
 def test_languages(spark, odd_documents, no_documents, tokenizer_dir):
@@ -64,6 +77,10 @@ def test_languages(spark, odd_documents, no_documents, tokenizer_dir):
     assert all(r["lang"] == r["lang_pred"] for r in found)
     odd = language_id.identify_languages(odd_documents, languages, chances, proto).collect()
     assert all((r["lang_pred"] == "und") == (r["doc_id"] in (1, 2, 3)) for r in odd) and len(odd) == 8
+    signs = spark.createDataFrame([("½ ² ① 12 _",)], "text string")
+    assert language_id.identify_languages(signs, languages, chances, proto).first()["lang_pred"] == "und"
+    long_only = spark.createDataFrame([(" ".join(english) * 3, "en"), (german[0], "de")], "text string, lang string")
+    assert language_id.fit_pieces(long_only, proto)[0] == ["de", "en"]
     nothing, none = language_id.fit_pieces(docs.where("false"), proto)
     assert {r["lang_pred"] for r in language_id.identify_languages(docs, nothing, none, proto).collect()} == {"und"}
     assert language_id.identify_languages(no_documents, languages, chances, proto).count() == 0
