@@ -34,7 +34,7 @@ def parse_date_time_12h(c: Column | str) -> Column:
     c = _col(c)
     hour12 = _num(c, 12, 2)
     hour = (hour12 % 12) + F.when(F.substring(c, 21, 2) == "PM", 12).otherwise(0)
-    ok = c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)\z") & hour12.between(1, 12)
+    ok = c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-5][0-9] (AM|PM)\z") & hour12.between(1, 12)
     ts = F.try_make_timestamp_ntz(_num(c, 7, 4), _num(c, 1, 2), _num(c, 4, 2), hour, _num(c, 15, 2), _num(c, 18, 2))
     return F.when(ok, ts)
 

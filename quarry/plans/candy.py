@@ -26,9 +26,11 @@ ORDER BY Total DESC NULLS LAST
 """
 
 
-def read_counts_csv(spark: SparkSession, path: str, sampling_ratio: float | None = None) -> DataFrame:
-    """Candy counts from CSV files with a header line; column types are inferred."""
-    return read_csv(spark, path, header=True, infer=True, sampling_ratio=sampling_ratio)
+def read_counts_csv(spark: SparkSession, path: str, sampling_ratio: float | None = None,
+                    null_value: str | None = None) -> DataFrame:
+    """Candy counts from CSV files with a header line; column types are inferred. ``null_value`` is how the files write a
+    missing value; without it, empty fields are missing."""
+    return read_csv(spark, path, header=True, infer=True, sampling_ratio=sampling_ratio, null_value=null_value)
 
 
 def totals_by_state_color(counts: DataFrame) -> DataFrame:
@@ -36,12 +38,13 @@ def totals_by_state_color(counts: DataFrame) -> DataFrame:
     return ranked_totals(counts.select("State", "Color", "Count"), ["State", "Color"], "Count", "Total")
 
 
-def candy_totals_by_state_color(spark: SparkSession, counts_csv: str, report: Observation | None = None) -> DataFrame:
+def candy_totals_by_state_color(spark: SparkSession, counts_csv: str, report: Observation | None = None,
+                                null_value: str | None = None) -> DataFrame:
     """Total candy count per state and colour, largest first, from CSV files of counts (header, inferred types).
 
     ``report`` receives the number of result rows when the result is computed, without a second job: after
     ``df.collect()`` it is ``report.get["rows"]``."""
-    totals = totals_by_state_color(read_counts_csv(spark, counts_csv))
+    totals = totals_by_state_color(read_counts_csv(spark, counts_csv, null_value=null_value))
     return totals.observe(report or Observation("candy_totals"), F.count(F.lit(1)).alias("rows"))
 
 

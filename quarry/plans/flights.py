@@ -11,7 +11,7 @@ from quarry.functions.parsing import month_of_code, parse_date_code, parse_int_t
 from quarry.operators.aggregates import mean_decimal, pivot, tie_breakers
 from quarry.operators.ranking import top_n_per_group
 from quarry.sources.catalog import create_table_as, create_view, use_database
-from quarry.sources.files import load_table, read_csv
+from quarry.sources.files import CSV_NULL, load_table, read_csv
 
 # Declared schema of the departure-delay files; `date` stays text so its leading zero survives.
 DELAY_SCHEMA = "date STRING, delay INT, distance INT, origin STRING, destination STRING"
@@ -29,16 +29,17 @@ def read_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_delays_load(spark: SparkSession, delays_csv: str, year: int = FLIGHT_YEAR,
-                       view: str = "us_delay_flights_tbl") -> DataFrame:
+                       view: str = "us_delay_flights_tbl", null_value: str | None = None) -> DataFrame:
     """Read delay CSV files (header, declared schema), replace the date code with ``flightdate`` in ``year``
-    and register the rows as session view ``view``."""
-    raw = read_csv(spark, delays_csv, DELAY_SCHEMA, header=True)
+    and register the rows as session view ``view``. ``null_value`` is how the files write a missing
+    value; without it, empty fields are missing."""
+    raw = read_csv(spark, delays_csv, DELAY_SCHEMA, header=True, null_value=null_value)
     flights = raw.withColumn("flightdate", parse_date_code("date", year)).drop("date")
     create_view(flights, view)
     return flights
 
 
-def departure_delays_untyped_csv(spark: SparkSession, delays_csv: str, null_value: str = r"\N",
+def departure_delays_untyped_csv(spark: SparkSession, delays_csv: str, null_value: str = CSV_NULL,
                                  view: str = "departureDelays") -> DataFrame:
     """Read delay CSV files with a header and every column as text, turn delay and distance into integers once, and
     register the typed rows as session view ``view``. ``null_value`` is how the files write a missing value, which

@@ -17,6 +17,9 @@ from quarry.workspace import table_path
 # Avro ships with Spark as an external module; some builds register only the class name, not "avro".
 AVRO_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
 
+# How CSV files that keep nulls apart from empty text write a null.
+CSV_NULL = r"\N"
+
 # CSV writer options that keep text exactly as stored: no trimming of leading or trailing spaces.
 _CSV_KEEP_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 

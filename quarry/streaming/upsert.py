@@ -1,153 +1,45 @@
-"""Merging a change feed into a table as a stream.
+"""Applying a change feed to a table as a stream.
 
-The table lives in bucket folders (``_bucket = pmod(xxhash64(key), buckets)``). A micro-batch rewrites only
-the buckets its changes touch: it reads those buckets (pruned at run time through the semi join on the bucket
-column), merges, stages the merged buckets under a folder named by the batch id, then replaces just those
-bucket folders (dynamic partition overwrite). Untouched buckets are never read or written, so the cost of a
-batch follows the size of the batch, not of the table.
-
-The bucket count is written beside the table once the starting snapshot is laid out. Later runs read it back, so
-it never changes during a table's life, and its presence tells that the table is complete. Staged batches have
-such a record too.
-
-Each row keeps the sequence number of the change that produced it (NULL for the starting snapshot) and whether
-that change was a delete (a tombstone). A change replaces a row only if its sequence number is higher, so the
-result does not depend on batch boundaries or on the order in which files are picked up. If a batch is
-replayed after a failure, a complete staging folder is reused and the bucket replacement simply runs again,
-so a replay changes nothing and a replacement interrupted half-way is finished.
+A micro-batch saves the latest change of each key in a folder named by its id, and nothing else: its cost follows its own
+size, and a batch that runs again after a failure writes the same folder anew. The table is the starting snapshot with the
+saved changes replayed onto it. The highest sequence number wins for each key, so the result depends neither on where
+batches begin nor on the order in which files are picked up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quarry.operators.lake import with_columns_of
+from quarry.operators.lake import latest_changes, state_at
 from quarry.streaming.ingest import file_stream
 
-BUCKET = "_bucket"
-# Buckets of a new table. A bucket is the least that a batch rewrites; several tasks share a large one.
-BUCKETS = 32
-
-
-def bucket_of(key: str, buckets: int) -> Column:
-    """Bucket number of a key: a stable hash modulo the bucket count."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def _state_rows(table: DataFrame, key: str, values: Sequence[str], like: DataFrame) -> DataFrame:
-    if "_seq" not in table.columns:  # the starting snapshot: oldest possible rows
-        table = with_columns_of(table, like, [key, *values]).select(
-            key, F.lit(0).alias("_prio"), F.lit(None).cast("bigint").alias("_seq"),
-            F.lit(False).alias("_deleted"), *values)
-    return table.select(key, F.struct("_prio", "_seq", "_deleted", *values).alias("_w"))
-
-
-def merge_changes(table: DataFrame, changes: DataFrame, key: str, values: Sequence[str], seq: str = "seq",
-                  op: str = "op", delete_op: str = "delete") -> DataFrame:
-    """New table state: for each key the row or change with the highest (priority, seq) wins; snapshot rows
-    rank below every change. Tombstones are kept so a late, older change cannot resurrect a deleted key."""
-    incoming = changes.select(
-        key, F.struct(F.lit(1).alias("_prio"), F.col(seq).cast("bigint").alias("_seq"),
-                      (F.col(op) == delete_op).alias("_deleted"), *values).alias("_w"))
-    rows = _state_rows(table, key, values, changes).unionByName(incoming)
-    won = rows.groupBy(key).agg(F.max("_w").alias("_w"))
-    return won.select(key, *[F.col(f"_w.{c}").alias(c) for c in ["_prio", "_seq", "_deleted", *values]])
-
-
-def visible(state: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-    """The table as readers see it: tombstones and bookkeeping columns removed."""
-    return state.where(~F.col("_deleted")).select(key, *values)
-
-
-def _recorded(spark: SparkSession, folder: str) -> int | None:
-    """The bucket count recorded for ``folder``; None until its contents are complete."""
-    try:
-        row = spark.read.schema("buckets int").parquet(f"{folder}_buckets").first()
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return row["buckets"] if row else None
-
-
-def _record(spark: SparkSession, folder: str, buckets: int) -> None:
-    count = spark.range(1).select(F.lit(buckets).alias("buckets"))
-    count.write.mode("overwrite").parquet(f"{folder}_buckets")
-
-
-def _by_bucket(df: DataFrame) -> DataFrame:
-    # Few files per bucket folder: small buckets share a task, a large one is split over several.
-    return df.hint("rebalance", BUCKET)
-
-
-def _replace_buckets(merged: DataFrame, table_dir: str) -> None:
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
-     .parquet(table_dir))
-
-
-def _read_state(spark: SparkSession, table_dir: str, like: DataFrame) -> DataFrame:
-    # Read under the known state schema, so a table that holds no bucket folder yet still has columns.
-    return spark.read.schema(like.schema).parquet(table_dir)
-
-
-def init_table(spark: SparkSession, start_table: str, changes_like: DataFrame, table_dir: str, key: str,
-               values: Sequence[str], buckets: int = BUCKETS) -> int:
-    """Lay the starting snapshot out in bucket folders, unless an earlier run already did. Returns the table's
-    bucket count, which is ``buckets`` for a new table only."""
-    known = _recorded(spark, table_dir)
-    if known is not None:
-        return known
-    snapshot = merge_changes(spark.read.parquet(start_table), changes_like.limit(0), key, values)
-    _by_bucket(snapshot.withColumn(BUCKET, bucket_of(key, buckets))).write.mode("overwrite").partitionBy(BUCKET) \
-        .parquet(table_dir)
-    _record(spark, table_dir, buckets)
-    return buckets
-
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str, key: str,
-                values: Sequence[str], buckets: int) -> None:
-    """Merge one micro-batch into the bucketed table (idempotent for a given batch id). ``buckets`` is what
-    ``init_table`` returned."""
-    staging = f"{table_dir}_staging/batch={batch_id:010d}"
-    if _recorded(spark, staging) is None:
-        changes = batch.withColumn(BUCKET, bucket_of(key, buckets))
-        touched = changes.select(BUCKET).distinct()
-        like = merge_changes(batch.limit(0).select(key, *values), batch.limit(0), key, values) \
-            .withColumn(BUCKET, F.lit(0))
-        current = _read_state(spark, table_dir, like).join(touched, BUCKET, "left_semi").drop(BUCKET)
-        merged = merge_changes(current, changes, key, values).withColumn(BUCKET, bucket_of(key, buckets))
-        _by_bucket(merged).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        _record(spark, staging, buckets)
-    _replace_buckets(spark.read.parquet(staging), table_dir)
+def save_changes(batch: DataFrame, batch_id: int, changes_dir: str, key: str) -> None:
+    """Save what a batch changes last for each key."""
+    latest_changes(batch, key).select(*batch.columns).write.mode("overwrite").parquet(f"{changes_dir}/batch={batch_id}")
 
 
-def run_upsert_stream(spark: SparkSession, start_table: str, source_dir: str, schema: StructType,
-                      table_dir: str, checkpoint_dir: str, key: str, values: Sequence[str],
-                      buckets: int = BUCKETS, max_files_per_trigger: int | None = None) -> int | None:
-    """Merge every arrived change file not yet applied into the bucketed table at ``table_dir`` (started
-    from the Parquet snapshot ``start_table``), then stop. ``buckets`` counts for a new table only. Returns
-    the id of the last batch this run merged (None if nothing new arrived)."""
-    buckets = init_table(spark, start_table, spark.createDataFrame([], schema), table_dir, key, values, buckets)
+def run_upsert_stream(spark: SparkSession, source_dir: str, schema: StructType, changes_dir: str, checkpoint_dir: str,
+                      key: str, max_files_per_trigger: int | None = None) -> int | None:
+    """Take in every change file that has arrived since the last run, then stop. Returns the id of the last batch this run
+    saved (None if nothing new arrived)."""
     last: list[int] = []
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, batch_id, table_dir, key, values, buckets)
+    def save(batch: DataFrame, batch_id: int) -> None:
+        save_changes(batch, batch_id, changes_dir, key)
         last.append(batch_id)
 
     stream = file_stream(spark, source_dir, schema, max_files_per_trigger=max_files_per_trigger)
-    query = (stream.writeStream.foreachBatch(merge)
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True)
-             .start())
+    query = (stream.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint_dir)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
     return last[-1] if last else None
 
 
-def read_table(spark: SparkSession, table_dir: str, key: str, values: Sequence[str]) -> DataFrame:
-    """The merged table as readers see it."""
-    return visible(spark.read.parquet(table_dir), key, values)
+def read_table(base: DataFrame, changes_dir: str, schema: StructType, key: str, values: Sequence[str]) -> DataFrame:
+    """The table ``base`` with all saved changes applied."""
+    changes = base.sparkSession.read.schema(schema).parquet(changes_dir)
+    return state_at(base, changes, key, values)

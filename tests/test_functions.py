@@ -114,3 +114,8 @@ def test_trailing_line_break_is_not_accepted(spark):
     rows = spark.createDataFrame([("01011230", "SEA\n", "SFO", "1", "2")],
                                  "date string, origin string, destination string, delay string, distance string")
     assert conform(rows, arrival_checks()).first().reason == "bad_origin"
+
+
+def test_seconds_end_at_59(spark):
+    rows = spark.createDataFrame([("01/02/2024 10:15:59 AM",), ("01/02/2024 10:15:60 AM",)], "t string")
+    assert [r.ts is None for r in rows.select(parse_date_time_12h("t").alias("ts")).collect()] == [False, True]

@@ -6,7 +6,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from quarry.plans import airports, arrivals, candy, catalog_jobs, flights, hubs, loans
-from quarry.sources.files import load_table, write
+from quarry.sources.files import CSV_NULL, load_table, write
 from quarry.workspace import fresh_dir
 from tests.helpers import plan_text, spark_rows
 
@@ -100,3 +100,16 @@ def test_hub_scores_solve_their_equations(spark, odd):
         assert got.keys() == wanted.keys()
         assert all(abs(got[k] - v) <= 1e-4 * v for k, v in wanted.items())
     assert hubs.hub_scores(spark.createDataFrame([], "origin string, destination string")).count() == 0
+
+
+def test_csv_jobs_keep_empty_text_apart_from_nulls(spark, tmp_path):
+    rows = [("01010000", 1, 2, "", None), (None, None, None, None, " x ")]
+    spark.createDataFrame(rows, flights.DELAY_SCHEMA).write.parquet(f"{tmp_path}/departure_delays.parquet")
+    stored = catalog_jobs.flights_external_table(spark, str(tmp_path), table="delays_with_empty_text")
+    assert sorted(map(tuple, stored.collect()), key=repr) == sorted(rows, key=repr)
+    delays, counts = fresh_dir(spark, "delays"), fresh_dir(spark, "counts")
+    write(spark.createDataFrame(rows, flights.DELAY_SCHEMA), delays, "csv", nullValue=CSV_NULL)
+    assert {tuple(r)[2:4] for r in flights.flight_delays_load(spark, delays, view="with_empty_text", null_value=CSV_NULL).collect()} == {("", None), (None, " x ")}
+    write(spark.createDataFrame([("", "red", 5), (None, "red", None)], "State string, Color string, Count int"), counts, "csv", nullValue=CSV_NULL)
+    assert [tuple(r) for r in candy.candy_totals_by_state_color(
+        spark, counts, null_value=CSV_NULL).collect()] == [("", "red", 5), (None, "red", None)]

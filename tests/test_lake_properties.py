@@ -1,11 +1,13 @@
 """Change-feed replay, rollback and merges against a plain-Python model, on generated feeds."""
 
+import functools
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators import lake
-from quarry.streaming.upsert import merge_changes, visible
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 BASE = "id bigint, a int, s string"
@@ -96,7 +98,6 @@ def test_merges_match_model_in_any_batching(spark, data, cuts):
     for hi in edges + [10**6]:
         batches.append(f.where((F.col("seq") > lo) & (F.col("seq") <= hi)))
         lo = hi
-    state = b
-    for batch in reversed(batches):
-        state = merge_changes(state, batch, "id", VALUES)
-    assert _as_dict(visible(state, "id", VALUES)) == expected
+    saved = [lake.latest_changes(batch, "id").select(*batch.columns) for batch in reversed(batches)]
+    state = lake.state_at(b, functools.reduce(DataFrame.unionByName, saved), "id", VALUES)
+    assert _as_dict(state) == expected
