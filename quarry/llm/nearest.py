@@ -1,9 +1,9 @@
 """Nearest neighbours by inner product, found through low-dimensional random projections.
 
 Vectors are projected on a few random Gaussian directions. The ratio of a projected to an original squared distance
-then follows a chi-square distribution, whatever the data. A kd-tree over the projections hands out candidates in
-rising order of projected distance; each is verified on its original vector, and a query stops once the chi-square
-test says that a better neighbour would very likely have come by now.
+then follows a chi-square distribution, whatever the data. A kd-tree over the projections hands out leaves of candidates
+in rising order of projected distance. A candidate is verified on its original vector only if the chi-square test says that
+it can be among the nearest at its own projected distance, and a query stops once no leaf is left that close.
 
 An inner product becomes a distance by one more coordinate, which gives all candidates the same length.
 
@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 
 from quarry.workspace import table_path
 
-DIRECTIONS = 8
+DIRECTIONS = 16
 LEAF_ROWS = 128
 #: Largest number of candidates and of queries that one task holds, on average.
 BLOCK_ROWS = 16_384
@@ -62,8 +62,9 @@ def kd_leaves(points: np.ndarray, most: int = LEAF_ROWS) -> list[np.ndarray]:
 
 
 def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int,
-                 confidence: float = CONFIDENCE) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` nearest rows of one block for each query, as (position of the query, row of the block).
+                 confidence: float = CONFIDENCE) -> tuple[np.ndarray, np.ndarray, int]:
+    """The ``k`` nearest rows of one block for each query, as (position of the query, row of the block), and how many pairs
+    were verified.
 
     Ties go to the smaller id, a row with the query's own id is passed over, and fewer rows come back where the block
     has no more.
@@ -75,6 +76,7 @@ def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
     asked = np.column_stack([queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros(len(queries))])
     directions = np.random.default_rng(7).normal(size=(units.shape[1], DIRECTIONS))
     near, near_asked = units @ directions, asked @ directions
+    squares, asked_squares = (near**2).sum(1), (near_asked**2).sum(1)
     leaves = kd_leaves(near)
     least = np.stack([near[x].min(0) for x in leaves])
     most = np.stack([near[x].max(0) for x in leaves])
@@ -91,12 +93,12 @@ def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
     # one integer per candidate holds its inner product and, in the last 20 bits, its place in order of id
     none = np.iinfo(np.int64).min
     best = np.full((len(queries), k), none)
-    active = np.arange(len(queries))
-    together = max(1, len(leaves) // 8)
-    for turn in range(0, len(leaves), together):
+    active, turn, together, verified = np.arange(len(queries)), 0, 1, 0
+    while turn < len(leaves):
         kth = best[active].min(1)
-        distance = np.where(kth == none, np.inf, 2 - 2 * (kth >> 20) / 2.0**41)
-        active = active[gaps[active, turn] <= bound * np.maximum(distance, 0)]
+        reach = bound * np.where(kth == none, np.inf, np.maximum(2 - 2 * (kth >> 20) / 2.0**41, 1e-9))
+        near_enough = gaps[active, turn] <= reach
+        active, reach = active[near_enough], reach[near_enough]
         if not len(active):
             break
         visits = turns[active, turn:turn + together]
@@ -104,14 +106,20 @@ def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
         for leaf in np.unique(visits):
             who, when = np.nonzero(visits == leaf)
             rows = leaves[leaf]
+            apart = squares[rows] + asked_squares[active[who], None] - 2 * near_asked[active[who]] @ near[rows].T
+            can_be = apart <= reach[who, None] + 1e-9
+            verified += int(can_be.sum())
+            some = can_be.any(0)
+            rows, can_be = rows[some], can_be[:, some]
             products = np.rint((asked[active[who]] @ units[rows].T) * 2.0**41).astype(np.int64)
-            keys = (products << 20) | ((1 << 20) - 1 - rows)
+            keys = np.where(can_be, (products << 20) | ((1 << 20) - 1 - rows), none)
             keys[own[active[who], None] == rows] = none
             found[who, when, :len(rows)] = keys
         merged = np.concatenate([best[active], found.reshape(len(active), -1)], axis=1)
         best[active] = np.partition(merged, merged.shape[1] - k, axis=1)[:, -k:]
+        turn, together = turn + together, min(2 * together, max(1, len(leaves) // 8))
     at, place = np.nonzero(best != none)
-    return at, order[(1 << 20) - 1 - (best[at, place] & ((1 << 20) - 1))]
+    return at, order[(1 << 20) - 1 - (best[at, place] & ((1 << 20) - 1))], verified
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, confidence: float = CONFIDENCE) -> DataFrame:
@@ -151,7 +159,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, confid
             return schema.empty_table()
         data, wanted = matrix(own), matrix(asking)
         ids, query_ids = own.column("vec_id").to_numpy(), asking.column("vec_id").to_numpy()
-        at, row = search_block(data, ids, wanted, query_ids, k, confidence)
+        at, row, _ = search_block(data, ids, wanted, query_ids, k, confidence)
         return pa.table([query_ids[at], ids[row], (wanted[at] * data[row]).sum(1)], schema=schema)
 
     schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])

@@ -36,6 +36,16 @@ def test_recall(spark, monkeypatch, block):
     assert np.mean([len(set(found[q]) & set(expected[q])) / 10 for q in expected]) > 0.95
 
 
+def test_far_candidates_are_not_verified():
+    draw = np.random.default_rng(1)
+    data = draw.normal(size=(40, 48))[draw.integers(0, 40, 6000)] + 0.3 * draw.normal(size=(6000, 48))
+    asked, ids = np.arange(0, 6000, 40), np.arange(6000)
+    at, rows, verified = nearest.search_block(data, ids, data[asked], asked, 10)
+    assert verified < 0.2 * len(asked) * len(data)
+    expected = brute_force(dict(enumerate(data.tolist())), asked.tolist(), 10)
+    assert np.mean([len(set(rows[at == i]) & set(expected[q])) / 10 for i, q in enumerate(asked)]) > 0.95
+
+
 def test_odd_rows(spark):
     rows = [(0, [1.0, 0.0]), (1, None), (2, [0.0, 0.0]), (3, [float("nan"), 1.0]), (4, [None, 1.0]), (None, [1.0, 1.0]),
             (5, [0.5, 0.5]), (6, [0.5, 0.5]), (5, [0.5, 0.5]), (7, [1.0]), (8, [float("inf"), 0.0])]
