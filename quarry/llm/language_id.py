@@ -66,7 +66,8 @@ def fit_pieces(docs: DataFrame, proto: bytes, texts_per_language: int = TEXTS_PE
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
     sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
     share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = known.join(sizes, "lang").where(share * F.col("n") < texts_per_language).select(
+    # one row per language, fewer than the model itself has numbers: texts stay where they are
+    sample = known.join(F.broadcast(sizes), "lang").where(share * F.col("n") < texts_per_language).select(
         "lang", F.substring("text", 1, FIT_CHARS).alias("text")).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
