@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quarry.operators import lake
 from quarry.streaming import upsert
-from quarry.streaming.upsert import merge_changes, visible
 
 BASE = "id bigint, a int, s string"
 FEED = "seq bigint, id bigint, version int, op string, a int, s string, flag boolean"
@@ -76,13 +75,12 @@ def test_merge_is_idempotent(spark):
 def test_stream_merge_any_batch_order(spark):
     base, changes = _feed(spark)
     values = ["a", "s", "flag"]
-    expected = _rows(lake.state_at(base, changes, "id", values))
-    late_first = changes.where("seq >= 4")
-    early = changes.where("seq < 4")
-    state = merge_changes(base, late_first, "id", values)
-    state = merge_changes(state, early, "id", values)
-    state = merge_changes(state, early, "id", values)  # a replayed batch
-    assert _rows(visible(state, "id", values)) == expected
+    saved = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    upsert.save_changes(changes.where("seq >= 4"), 0, saved, "id")
+    for _ in range(2):  # the second time is a replayed batch
+        upsert.save_changes(changes.where("seq < 4"), 1, saved, "id")
+    got = upsert.read_table(base, saved, changes.schema, "id", values)
+    assert _rows(got) == _rows(lake.state_at(base, changes, "id", values))
 
 
 def test_latest_changes_one_per_key(spark):
@@ -128,33 +126,9 @@ def test_merge_reduced_feed_equals_replay_and_is_idempotent(spark):
     assert _rows(lake.merge_reduced(merged, reduced, "id", values)) == _rows(merged)
 
 
-def test_bucketed_table_keeps_its_bucket_count(spark):
-    """A later run with another bucket count, a grown snapshot and no success markers still merges into the table."""
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    base, changes = _feed(spark)
-    values = ["a", "s", "flag"]
-    table = f"{root}/table"
-    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    try:
-        base.write.parquet(f"{root}/start")
-        assert upsert.init_table(spark, f"{root}/start", changes.limit(0), table, "id", values, 3) == 3
-        upsert.merge_batch(spark, changes.where("seq < 4"), 0, table, "id", values, 3)
-        spark.range(100, 200).selectExpr("id", "1 AS a", "'x' AS s").write.mode("append").parquet(f"{root}/start")
-        assert upsert.init_table(spark, f"{root}/start", changes.limit(0), table, "id", values, 5) == 3
-        upsert.merge_batch(spark, changes.where("seq >= 4"), 1, table, "id", values, 3)
-    finally:
-        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
-    assert _rows(upsert.read_table(spark, table, "id", values)) == _rows(lake.state_at(base, changes, "id", values))
-
-
-def test_bucketed_table_starting_empty(spark):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    start = f"{root}/start"
-    spark.createDataFrame([], BASE).write.parquet(start)
+def test_stream_onto_an_empty_table(spark):
     _, changes = _feed(spark)
-    table = f"{root}/table"
-    values = ["a", "s", "flag"]
-    upsert.init_table(spark, start, changes.limit(0), table, "id", values, 4)
-    upsert.merge_batch(spark, changes, 0, table, "id", values, 4)
-    got = sorted(tuple(r) for r in upsert.read_table(spark, table, "id", values).collect())
-    assert got == [(1, 12, "x2", None), (2, 21, None, True), (4, 40, "new", False)]
+    saved = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    upsert.save_changes(changes, 0, saved, "id")
+    got = upsert.read_table(spark.createDataFrame([], BASE), saved, changes.schema, "id", ["a", "s", "flag"])
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 12, "x2", None), (2, 21, None, True), (4, 40, "new", False)]
