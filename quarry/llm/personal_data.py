@@ -45,6 +45,8 @@ CANDIDATE = (rf"(?<![0-9A-Za-z+.#$€£-])(?:{_GROUPED}|(?![0-9]{{1,3}}(?: [0-9]
              + r")(?![0-9A-Za-z%€£]|[.-][0-9]))")
 #: Characters before a candidate in which context labelers look for words.
 CONTEXT_CHARS = 24
+#: Matches whose places are summed up in one array.
+SPAN_BLOCK = 256
 #: Gazetteer: area codes of large North American cities.
 AREA_CODES = ["202", "212", "213", "214", "215", "303", "305", "312", "313", "404", "412", "415", "416", "503", "504",
               "512", "514", "602", "604", "612", "617", "619", "702", "713", "716", "718", "801", "808", "816", "901"]
@@ -61,33 +63,26 @@ LABELERS = {
 }
 
 
-def _candidates() -> str:
-    """SQL for the array of ``CANDIDATE`` spans, as in ``_spans``.
-
-    The pattern looks at the characters around a match, so the same text may stand earlier without matching. Each match
-    is therefore taken with all that lies between it and the one before; the lengths of these add up to its end.
-    """
-    reaching = rf"\G(?s:.*?)({CANDIDATE})"
-    empty = "CAST(array() AS array<struct<start:int, kind:int, stop:int, m:string>>)"
-    found = (f"zip_with(regexp_extract_all(text, r'{reaching}', 0), regexp_extract_all(text, r'{reaching}', 1), "
-             f"(whole, m) -> struct(length(whole) AS n, m))")
-    step = (f"struct(acc.at + x.n AS at, concat(acc.spans, array(struct(acc.at + x.n - length(x.m) AS start, "
-            f"{KINDS.index('number')} AS kind, acc.at + x.n AS stop, x.m AS m))) AS spans)")
-    return f"aggregate({found}, struct(0 AS at, {empty} AS spans), (acc, x) -> {step}, acc -> acc.spans)"
-
-
 def _spans(kind: str, pattern: str, keep: str) -> str:
-    """SQL for the array of spans of one kind: start and end in characters, kind and matched text.
+    """SQL for the spans of one kind: start and end in characters, kind, matched text, and the characters before it.
 
-    The places follow from the matches: each one stands at its first occurrence after the one before it, as it would
-    have been found there already. ``keep`` is a condition on the match ``m``.
+    A pattern may look at the characters around a match, so the same text may stand earlier without matching. Each match
+    is therefore taken with all that lies between it and the one before; the lengths of these add up to its end. ``keep``
+    is a condition on the match ``m``. Spans come in arrays of up to ``SPAN_BLOCK`` matches each, since every step of a sum
+    copies the array that it adds to.
     """
-    found = f"regexp_extract_all(text, r'{pattern}', 0)"
-    empty = "CAST(array() AS array<struct<start:int, kind:int, stop:int, m:string>>)"
-    step = (f"struct(locate(m, text, acc.at) + length(m) AS at, IF({keep}, concat(acc.spans, array(struct("
-            f"locate(m, text, acc.at) - 1 AS start, {KINDS.index(kind)} AS kind, "
-            f"locate(m, text, acc.at) - 1 + length(m) AS stop, m))), acc.spans) AS spans)")
-    return f"aggregate({found}, struct(1 AS at, {empty} AS spans), (acc, m) -> {step}, acc -> acc.spans)"
+    reaching = rf"\G(?s:.*?)({pattern})"
+    span = "array<struct<start:int, kind:int, stop:int, m:string, before:string>>"
+    before = (f"substring(whole, greatest(length(whole) - length(m) - {CONTEXT_CHARS - 1}, 1), "
+              f"least(length(whole) - length(m), {CONTEXT_CHARS}))")
+    found = (f"zip_with(regexp_extract_all(text, r'{reaching}', 0), regexp_extract_all(text, r'{reaching}', 1), "
+             f"(whole, m) -> struct(length(whole) AS n, m, {before} AS before, {keep} AS kept))")
+    step = (f"struct(part.at + x.n AS at, IF(x.kept, concat(part.spans, array(struct(part.at + x.n - length(x.m) AS start, "
+            f"{KINDS.index(kind)} AS kind, part.at + x.n AS stop, x.m AS m, x.before AS before))), part.spans) AS spans)")
+    block = (f"aggregate(slice(f, i * {SPAN_BLOCK} + 1, {SPAN_BLOCK}), struct(acc.at AS at, CAST(array() AS {span}) AS spans), "
+             f"(part, x) -> {step}, part -> struct(part.at AS at, concat(acc.blocks, array(part.spans)) AS blocks))")
+    return (f"transform(array({found}), f -> aggregate(sequence(0, int(size(f) / {SPAN_BLOCK})), "
+            f"struct(0 AS at, CAST(array() AS array<{span}>) AS blocks), (acc, i) -> {block}, acc -> acc.blocks))[0]")
 
 
 _DIGITS = "regexp_replace(m, '[^0-9]', '')"
@@ -106,22 +101,27 @@ _NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 def _marked(docs: DataFrame) -> DataFrame:
     """doc_id, the fixed-pattern spans, and the candidates outside them with their votes and features."""
     def found(kind: str, pattern: str) -> Column:
-        spans = F.expr(_spans(kind, pattern, _CHECKS[kind]))
+        spans = F.flatten(F.expr(_spans(kind, pattern, _CHECKS[kind])))
         return F.when(F.contains("text", F.lit(_NEEDED[kind])), spans).otherwise(
-            F.expr("CAST(array() AS array<struct<start:int, kind:int, stop:int, m:string>>)")
+            F.expr("CAST(array() AS array<struct<start:int, kind:int, stop:int, m:string, before:string>>)")
         ) if kind in _NEEDED else spans
 
+    def outside_base(block: Column) -> Column:
+        """Spans of the block that overlap none of ``base``; only those within the block's reach are compared."""
+        begin, end = F.get(block, F.lit(0))["start"], F.get(block, F.size(block) - 1)["stop"]
+        near = F.filter("base", lambda b: (b["start"] < end) & (begin < b["stop"]))
+        return F.get(F.transform(F.array(near), lambda some: F.filter(block, lambda c: ~F.exists(
+            some, lambda b: (b["start"] < c["stop"]) & (c["start"] < b["stop"])))), F.lit(0))
+
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     base = texts.withColumn("base", F.array_sort(F.concat(*(found(k, p) for k, p in PATTERNS.items()))))
-    others = base.withColumn("others", F.filter(F.expr(_candidates()), lambda c: ~F.exists(
-        "base", lambda b: (b["start"] < c["stop"]) & (c["start"] < b["stop"]))))
+    candidates = F.expr(_spans("number", CANDIDATE, "true"))
+    others = base.withColumn("others", F.flatten(F.transform(candidates, outside_base)))
 
     def judged(c: Column) -> Column:
-        before = F.substring(F.col("text"), F.greatest(c["start"] - CONTEXT_CHARS + 1, F.lit(1)),
-                             F.least(c["start"], F.lit(CONTEXT_CHARS)))
         votes = []
         for name, (pro, contra) in LABELERS.items():
-            read = before if name == "context" else c["m"]
+            read = c["before"] if name == "context" else c["m"]
             vote = F.lit("0")
             if contra:
                 vote = F.when(read.rlike(contra), "-").otherwise(vote)

@@ -30,7 +30,8 @@ def test_fixed_patterns_equal_plain_search(spark):
     parts = ["a", "é", "\U0001f600", "@", ".", "_", "-", "+", " ", "(", ")", "1", "23", "4539578763621486", "a@b.co",
              "1.2.3.4", "+1 (415) 555-0100", "255", "0", "\n", "tel 212-555-0142 ", "%"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(800)]
-    texts += ["a@b.c..d@e.f", "1.2.3.4.5.6.7.8", "9" * 5000 + "@", "a" * 50_000]
+    texts += ["a@b.c..d@e.f", "1.2.3.4.5.6.7.8", "9" * 5000 + "@", "a" * 50_000,
+              "1.2.3.4 a@b.co +1 415 555 0100 4539578763621486x" * 300]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for r in find_personal_data(docs).collect():
         assert [(s["kind"], s["start"], s["stop"]) for s in r["base"]] == expected(texts[r["doc_id"]])
