@@ -72,7 +72,8 @@ def _sharing(keyed: DataFrame) -> DataFrame:
 
 
 def _near_earlier(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Places of lines (columns place and line, all lines different) one edit away from an earlier one. ``blocks`` has
+    """Places of lines (columns place and line, all lines different) one edit away from an earlier one, and the place of
+    the first such one. ``blocks`` has
     place, key and block, the part in which a line may differ from others with that key."""
     code = F.pmod(F.xxhash64("char", "at"), F.lit(1 << 40))
     shifted = F.pmod(F.xxhash64("char", F.col("at") - 1), F.lit(1 << 40))
@@ -103,7 +104,7 @@ def _near_earlier(lines: DataFrame, blocks: DataFrame) -> DataFrame:
              .where("earlier < place").distinct())
     earlier = lines.select(F.col("place").alias("earlier"), F.col("line").alias("earlier_line"))
     return (pairs.join(lines, "place").join(earlier, "earlier")
-            .where(F.levenshtein("line", "earlier_line", 1) == 1).select("place").distinct())
+            .where(F.levenshtein("line", "earlier_line", 1) == 1).groupBy("place").agg(F.min("earlier").alias("first")))
 
 
 def repeated_lines(docs: DataFrame, near_chars: int = NEAR_CHARS) -> DataFrame:
@@ -114,6 +115,11 @@ def repeated_lines(docs: DataFrame, near_chars: int = NEAR_CHARS) -> DataFrame:
     have at least ``near_chars`` characters; shorter ones differ by their few characters. Blank lines part paragraphs and
     stay. They, null texts and rows without doc_id are passed over. Rows that share a doc_id count as one document.
     """
+    return _repeats(docs, near_chars).select("doc_id", "line_no")
+
+
+def _repeats(docs: DataFrame, near_chars: int) -> DataFrame:
+    """The lines described above, with the document that has such a line first (earlier_id)."""
     lines = _lines(docs).select(
         "place", "line", F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key_2"))
     halves = [F.when(F.length("line") >= near_chars, half) for half in _keys_without_block(F.col("line"), 2)]
@@ -141,22 +147,42 @@ def repeated_lines(docs: DataFrame, near_chars: int = NEAR_CHARS) -> DataFrame:
         "place", "key", _block_left_out(F.col("line"), F.col("at"), BLOCKS).alias("block"))
     near = _near_earlier(texts, saved(blocks, "differing-blocks"))
     # a copy of a line that goes is a copy of an earlier line itself, so it is in the first part already
-    return copies.select("place").union(near).distinct().select(doc_id.alias("doc_id"), line_no.alias("line_no"))
-
-
-def drop_repeated_lines(docs: DataFrame, near_chars: int = NEAR_CHARS, leave: DataFrame | None = None) -> DataFrame:
+    return copies.select("place", "first").union(near).groupBy("place").agg(F.min("first").alias("first")).select(
+        doc_id.alias("doc_id"), line_no.alias("line_no"), F.floor(F.col("first") / LINES).cast("long").alias("earlier_id"))
+
+
+def _near_copies(docs: DataFrame, repeats: DataFrame, percent: int = 80) -> DataFrame:
+    """doc_id of documents that share ``percent`` % of their five-word shingles with the one document that most of their
+    repeated lines come from."""
+    shared = repeats.where("doc_id <> earlier_id").groupBy("doc_id", "earlier_id").agg(F.count("*").alias("n"))
+    pairs = saved(shared.groupBy("doc_id").agg(F.max_by("earlier_id", F.struct("n", -F.col("earlier_id")))
+                                               .alias("earlier_id")), "main-sources")
+    words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "")
+    wanted = among(F.col("doc_id").cast("long"), pairs.select("doc_id").union(pairs.select("earlier_id")))
+    sets = docs.where(wanted).select(F.col("doc_id").cast("long").alias("doc_id"), words.alias("words")).select(
+        "doc_id", F.array_distinct(F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - 5, F.lit(0))),
+                                               lambda i: F.xxhash64(F.slice("words", i + 1, 5)))).alias("own"))
+    others = sets.select(F.col("doc_id").alias("earlier_id"), F.col("own").alias("other"))
+    common = F.size(F.array_intersect("own", "other"))
+    return (pairs.join(sets.hint("merge"), "doc_id").join(others.hint("merge"), "earlier_id")
+            .where(100 * common >= percent * (F.size("own") + F.size("other") - common)).select("doc_id").distinct())
+
+
+def drop_repeated_lines(docs: DataFrame, near_chars: int = NEAR_CHARS, spare_copies: bool = False) -> DataFrame:
     """``docs`` with those lines taken out of ``text``, and n_lines_removed. All rows come back; a text of which no
-    line is left is empty, and a null one stays null. A column named n_lines_removed is replaced. Documents whose doc_id is
-    in ``leave`` keep all their lines, which still count as earlier ones for others.
+    line is left is empty, and a null one stays null. A column named n_lines_removed is replaced. With
+    ``spare_copies``, near copies of the document that most of their repeated lines come from keep all their lines, so that
+    a later search for near-duplicates finds them whole.
 
     Only documents that lose lines, and a few others, are joined; the rest is never shuffled.
     """
     kept = [c for c in docs.columns if c.lower() != "n_lines_removed"]
     others = [F.col(f"`{c}`") for c in kept if c not in ("doc_id", "text")] or [F.lit(0)]
     packed = docs.select("doc_id", "text", F.struct(*others).alias("others"))
-    repeated = repeated_lines(docs, near_chars)
-    if leave is not None:
-        repeated = repeated.join(leave.select("doc_id"), "doc_id", "left_anti")
+    repeated = _repeats(docs, near_chars)
+    if spare_copies:
+        repeated = saved(repeated, "repeated-lines")
+        repeated = repeated.join(_near_copies(docs, repeated), "doc_id", "left_anti")
     gone = saved(repeated.groupBy("doc_id").agg(F.collect_set("line_no").alias("gone")), "lines-to-drop")
     concerned = F.coalesce(among(F.col("doc_id").cast("long"), gone.select("doc_id")), F.lit(False))
 
