@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import bpe, mixing, near_duplicates, repeated_lines, toxicity
-from quarry.workspace import fresh_dir, saved, table_path
+from quarry.workspace import fresh_dir, table_path
 
 
 def _packed(docs: DataFrame, *shown: str) -> DataFrame:
@@ -37,10 +37,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that stand in an earlier one; those of which only blank lines are left go. n_chars follows.
 
-    Near-duplicates of an earlier document stay whole, since the next stage could not tell from a fragment what it is a
+    Near copies of the document that their repeated lines come from stay whole, since the next stage could not tell from a fragment what it is a
     copy of."""
-    copies = near_duplicates.link_near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    cleaned = repeated_lines.drop_repeated_lines(_packed(docs, "doc_id", "text"), leave=saved(copies, "copies"))
+    cleaned = repeated_lines.drop_repeated_lines(_packed(docs, "doc_id", "text"), spare_copies=True)
     left = _unpacked(cleaned.where((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S")), docs, "doc_id", "text")
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if (
         "n_chars" in docs.columns) else left
