@@ -155,7 +155,7 @@ def _near_copies(docs: DataFrame, repeats: DataFrame, percent: int = 80) -> Data
     """doc_id of documents that share ``percent`` % of their five-word shingles with the one document that most of their
     repeated lines come from."""
     shared = repeats.where("doc_id <> earlier_id").groupBy("doc_id", "earlier_id").agg(F.count("*").alias("n"))
-    pairs = saved(shared.groupBy("doc_id").agg(F.max_by("earlier_id", F.struct("n", -F.col("earlier_id")))
+    pairs = saved(shared.groupBy("doc_id").agg(F.max_by("earlier_id", F.struct("n", "earlier_id"))
                                                .alias("earlier_id")), "main-sources")
     words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "")
     wanted = among(F.col("doc_id").cast("long"), pairs.select("doc_id").union(pairs.select("earlier_id")))
