@@ -12,8 +12,9 @@ Such lines differ within the block left out only, so variants are made of that b
 sums over its characters, so that a block of n characters costs n steps. Lines that share a variant meet its earliest
 line only; the edit distance is verified on the texts.
 
-Both sides of the larger joins grow with the corpus. They are merge joins from the start, so that a small corpus is worked
-on like a large one.
+Both sides of all joins between lines or documents grow with the corpus. They are merge joins from the start, so that a small
+corpus is worked on like a large one. Spark would judge by the size of the saved files, which tells little here: the
+variants of a block take hundreds of times its room on disk, too much for the driver to collect and broadcast.
 """
 
 from __future__ import annotations
@@ -100,10 +101,10 @@ def _near_earlier(lines: DataFrame, blocks: DataFrame) -> DataFrame:
         F.min(F.when(~F.col("cut"), F.col("place"))).alias("first_whole"), F.count("*").alias("n")).where("n > 1")
     # a shortened block matches whole ones, a block with one place left out matches its like
     partner = F.when(F.col("cut") & (F.col("at") == -1), F.col("first_whole")).otherwise(F.col("first_cut"))
-    pairs = (variants.join(first, ["key", "sum", "at", "size"]).select("place", partner.alias("earlier"))
+    pairs = (variants.join(first.hint("merge"), ["key", "sum", "at", "size"]).select("place", partner.alias("earlier"))
              .where("earlier < place").distinct())
     earlier = lines.select(F.col("place").alias("earlier"), F.col("line").alias("earlier_line"))
-    return (pairs.join(lines, "place").join(earlier, "earlier")
+    return (pairs.join(lines.hint("merge"), "place").join(earlier.hint("merge"), "earlier")
             .where(F.levenshtein("line", "earlier_line", 1) == 1).groupBy("place").agg(F.min("earlier").alias("first")))
 
 
@@ -143,7 +144,7 @@ def _repeats(docs: DataFrame, near_chars: int) -> DataFrame:
              .select("place", F.get(F.split("text", "\n"), F.col("line_no")).alias("line")).dropDuplicates(["place"]))
     texts = saved(texts, "close-texts")
     closer = _sharing(texts.select("place", F.array(*_keys_without_block(F.col("line"), BLOCKS)).alias("keys")))
-    blocks = texts.join(closer, "place").select(
+    blocks = texts.join(closer.hint("merge"), "place").select(
         "place", "key", _block_left_out(F.col("line"), F.col("at"), BLOCKS).alias("block"))
     near = _near_earlier(texts, saved(blocks, "differing-blocks"))
     # a copy of a line that goes is a copy of an earlier line itself, so it is in the first part already

@@ -1,9 +1,11 @@
 """Line removal against a comparison of every two lines."""
 
 import random
+import re
 
 import pytest
 
+from quarry.llm import repeated_lines
 from quarry.llm.repeated_lines import drop_repeated_lines
 
 
@@ -77,3 +79,18 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("spare_copies", [False])
+def test_no_table_that_grows_is_broadcast(spark, monkeypatch, capsys, spare_copies):
+    steps, saved = [], repeated_lines.saved
+    monkeypatch.setattr(repeated_lines, "saved", lambda frame, label: steps.append(frame) or saved(frame, label))
+    rows = [(i, f"The same long line in each text.\nA long line with number {i % 10} in it.\nOnly {i}") for i in range(20)]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), spare_copies=spare_copies)
+    found.collect()
+    for step in [*steps, found]:
+        step.explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans
+    # the filter of fixed size is joined by its id
+    assert set(re.findall(r"Broadcast\w*Join \[?(\w+)", plans)) <= {"id"}
