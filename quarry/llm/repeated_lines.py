@@ -183,7 +183,7 @@ def drop_repeated_lines(docs: DataFrame, near_chars: int = NEAR_CHARS, spare_cop
     repeated = _repeats(docs, near_chars)
     if spare_copies:
         repeated = saved(repeated, "repeated-lines")
-        repeated = repeated.join(_near_copies(docs, repeated), "doc_id", "left_anti")
+        repeated = repeated.join(_near_copies(docs, repeated).hint("merge"), "doc_id", "left_anti")
     gone = saved(repeated.groupBy("doc_id").agg(F.collect_set("line_no").alias("gone")), "lines-to-drop")
     concerned = F.coalesce(among(F.col("doc_id").cast("long"), gone.select("doc_id")), F.lit(False))
 

@@ -81,7 +81,7 @@ def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-@pytest.mark.parametrize("spare_copies", [False])
+@pytest.mark.parametrize("spare_copies", [False, True])
 def test_no_table_that_grows_is_broadcast(spark, monkeypatch, capsys, spare_copies):
     steps, saved = [], repeated_lines.saved
     monkeypatch.setattr(repeated_lines, "saved", lambda frame, label: steps.append(frame) or saved(frame, label))
