@@ -14,13 +14,14 @@ import os
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.text_arrays import text_slices
 from quarry.workspace import table_path
 
 #: Words whose ids a task remembers; beyond it the memory starts afresh.
@@ -105,24 +106,29 @@ class WordEncoder:
         return " ".join(map(self.strings.__getitem__, ids))
 
 
-def _encoded(docs: DataFrame, tokenizer_file: str, fields: str, result) -> DataFrame:
-    """doc_id and ``result(ids, decoded text)`` of every row."""
-    with open(tokenizer_file, encoding="utf-8") as f:
-        spec = f.read()
-    names = [x.split()[0] for x in fields.split(", ")]
-
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(spec)
-        for batch in batches:
+def encode_batches(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, names: list[str],
+                   result: Callable[[array, str], tuple]) -> Iterator[pa.RecordBatch]:
+    """doc_id and ``result(ids, decoded text)`` of every row. Results take far more memory than texts, so those of each
+    slice of a batch go on before the next is encoded."""
+    for batch in batches:
+        keys, texts = batch.column("doc_id"), batch.column("text")
+        for begin, end, _, _ in text_slices(texts):
             rows = []
-            for text in batch.column("text"):
+            for text in texts[begin:end]:
                 ids = encoder.encode(text.as_py())
                 rows.append(result(ids, encoder.decode(ids)))
-            made = [pa.array(list(x)) for x in zip(*rows)] or [pa.array([], pa.null()) for _ in names]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *made], ["doc_id", *names])
+            made = [pa.array(x) for x in zip(*rows)]
+            yield pa.RecordBatch.from_arrays([keys[begin:end], *made], ["doc_id", *names])
 
+
+def _encoded(docs: DataFrame, tokenizer_file: str, fields: str, result: Callable[[array, str], tuple]) -> DataFrame:
+    """doc_id and ``result(ids, decoded text)`` of every row."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        spec = f.read()
+    names = [x.split()[0] for x in fields.split(", ")]
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(encode_batches, f"doc_id long, {fields}")
+    return texts.mapInArrow(lambda batches: encode_batches(batches, WordEncoder(spec), names, result),
+                            f"doc_id long, {fields}")
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:

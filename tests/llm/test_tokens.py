@@ -3,10 +3,11 @@
 import os
 import random
 
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
-from quarry.llm.bpe import WordEncoder, encode_documents, encoding_digests
+from quarry.llm.bpe import WordEncoder, encode_batches, encode_documents, encoding_digests
 from quarry.llm.token_counts import count_tokens, safe_parts
 
 TEXTS = ["", "  ", "Hello,  World's we'LL 123 ١٢", "ΑΣ ΣΑΣ İstanbul", "a<|endoftext|>b <|startoftext|>", "é É ﬁ 漢字",
@@ -30,6 +31,20 @@ def test_bpe_equals_library(tokenizer_dir):
         assert own.decode(own.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_encoded_texts_go_on_before_the_whole_batch_is_encoded(tokenizer_dir):
+    """A batch of 20 MB makes many small ones, with all rows in order."""
+    with open(os.path.join(tokenizer_dir, "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    texts = ["some words " * (9_000 if i % 2 else i) for i in range(400)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [None, *range(1, 400)], "text": texts})
+    made = list(encode_batches(iter([batch]), encoder, ["n", "decoded"], lambda ids, text: (len(ids), text)))
+    assert max(x.nbytes for x in made) < 3 << 20
+    rows = pa.Table.from_batches(made).to_pydict()
+    assert rows["doc_id"] == [None, *range(1, 400)]
+    assert rows["n"] == [t.count(" ") for t in texts]
+    assert rows["decoded"] == [t.rstrip().replace("some", "some</w>").replace("words", "words</w>") for t in texts]
+
+
 def test_parts_have_the_tokens_of_the_whole(tokenizer_dir):
     model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
     for text in TEXTS + random_texts(500):
